@@ -228,3 +228,25 @@ def generate(name: str, seed: Column, config: dict | None = None) -> Column:
         return fake_integer(seed, int(config.get("min", 1)), int(config.get("max", 999999)))
     fn = GENERATORS.get(name)
     return fn(seed) if fn else unknown_generator(seed)
+
+
+# ---- The same generators written as DuckDB SQL text, used by reference queries in tests ------------
+
+def seed_sql(value_sql: str) -> str:
+    """DuckDB text of ``hashing.pseudo_seed`` over a SQL value."""
+    return (f"(CASE WHEN ({value_sql}) IS NULL THEN 42 ELSE "
+            f"('0x' || substr(md5(cast(({value_sql}) AS VARCHAR)), 1, 8))::BIGINT % 2147483648 END)")
+
+
+def _pool_sql(pool: list[str]) -> str:
+    return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in pool) + "]"
+
+
+def fake_name_sql(seed: str) -> str:
+    first = f"{_pool_sql(FIRST_NAMES)}[({seed}) % {len(FIRST_NAMES)} + 1]"
+    last = f"{_pool_sql(LAST_NAMES)}[(({seed}) // {len(FIRST_NAMES)}) % {len(LAST_NAMES)} + 1]"
+    return f"concat_ws(' ', {first}, {last})"
+
+
+def fake_date_sql(seed: str) -> str:
+    return f"(DATE '{AGE_REFERENCE_DAY}' - CAST(({seed}) % {20 * 365} AS INTEGER))"
