@@ -43,3 +43,11 @@ def integer_field(v: Column, name: str) -> Column:
     """The field as bigint when it is a JSON integer, else null (no truncation of 1.5 or true)."""
     kind = json_kind(field_type(v, name))
     return F.when(kind == "integer", field(v, name, "bigint"))
+
+
+def text_field(v: Column, name: str) -> Column:
+    """The field as text; numbers in shortest plain decimal form (478.0 -> '478', 1e-7 -> '0.0000001')."""
+    kind = json_kind(field_type(v, name))
+    as_dec = field(v, name, "decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(as_dec, "0+$", ""), r"\.$", "")
+    return F.when(kind.isin("integer", "number") & as_dec.isNotNull(), trimmed).otherwise(field(v, name, "string"))
