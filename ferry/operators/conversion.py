@@ -101,7 +101,7 @@ def cast_evidence(df: DataFrame, casts: list[PlannedCast]) -> DataFrame:
         v = F.col(pc.column)
         if pc.varchar_len is not None:
             failed = v.isNotNull() & (F.char_length(v) > pc.varchar_len)
-            changed = failed
+            changed = F.lit(False)  # a value that fits is stored as it is
         else:
             converted = pc.convert if pc.convert is not None else v.try_cast(pc.target_type)
             back = pc.back if pc.back is not None else converted.try_cast(df.schema[pc.column].dataType.simpleString())
