@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.functions import synthetic
 from ferry.functions.text import strip_ws
 from ferry.operators import masking, reconcile
 from ferry.operators.conversion import check_mapping_types
@@ -168,7 +169,7 @@ copied AS (
 COPY_ACCOUNTS_SQL = f"""
 WITH {ACCOUNTS_COPY_CTE}
 SELECT account_id,
-       full_name IS NOT NULL AS full_name_present,
+       {synthetic.fake_name_sql(synthetic.seed_sql("account_id"))} AS full_name,
        CASE WHEN email IS NULL THEN NULL ELSE substr(sha256(email), 1, 16) END AS email,
        country_code, balance, status, created_at
 FROM copied
