@@ -42,3 +42,19 @@ def running_mean_by_key(df: DataFrame, key: str, order: list[str], value: str, p
     n = F.col("_ocnt") + F.col("_lcnt")
     mean = (F.lit(prior_mean * prior_count) + F.col("_osum") + F.col("_lsum")) / (F.lit(prior_count) + n)
     return j.withColumns({"_n": n.cast("bigint"), out: mean}).drop("_pid", "_lsum", "_lcnt", "_osum", "_ocnt")
+
+
+def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str = "prefix_max") -> DataFrame:
+    """Max of ``value_col`` over all rows strictly before each row in ``order_col`` order (null for the first).
+
+    Distributed like ``running_mean_by_key``: range partitions, a local running max, and the
+    max of every earlier partition as an offset (a table with one row per partition).
+    """
+    parts = df.repartitionByRange(order_col).sortWithinPartitions(order_col).withColumn("_pid", F.spark_partition_id())
+    w_local = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = parts.withColumn("_lmax", F.max(value_col).over(w_local))
+    per_part = local.groupBy("_pid").agg(F.max(value_col).alias("_pmax"))
+    w_prev = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", F.max("_pmax").over(w_prev).alias("_omax"))
+    j = local.join(F.broadcast(offsets), "_pid")
+    return j.withColumn(out, F.greatest("_lmax", "_omax")).drop("_pid", "_lmax", "_omax")

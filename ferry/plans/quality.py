@@ -82,6 +82,13 @@ def dq_cycles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return members.select(F.col("node").alias("account_id"), "cycle_length", "cycle_min_id")
 
 
+def join_orphans_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments whose non-null account has no account row (left anti join; duplicates kept)."""
+    pay = read_table(spark, base_dir, "payments_src", ["payment_id", "account_id"])
+    acc = read_table(spark, base_dir, "src_accounts", ["account_id"])
+    return pay.where(F.col("account_id").isNotNull()).join(acc, "account_id", "left_anti").select("payment_id", "account_id")
+
+
 # ---- DuckDB references ---------------------------------------------------------------------------
 
 _DATE_OK = ("coalesce(try_strptime(birth_date, '%Y-%m-%d'), try_strptime(birth_date, '%d/%m/%Y'), "
@@ -160,3 +167,8 @@ p(start, cur, len, mn, path) AS (
 SELECT start AS account_id, min(len)::INTEGER AS cycle_length, arg_min(mn, len * 1e12 + mn)::BIGINT AS cycle_min_id
 FROM p WHERE cur = start GROUP BY start
 """
+
+JOIN_ORPHANS_SQL = """
+SELECT payment_id, account_id FROM payments_src p
+WHERE account_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM src_accounts a WHERE a.account_id = p.account_id)
+"""

@@ -11,6 +11,7 @@ CASES = [
     (jobs.dq_composite_key_duplicates_job, jobs.DQ_COMPOSITE_KEY_DUPLICATES_SQL),
     (jobs.dq_encoding_job, jobs.DQ_ENCODING_SQL),
     (jobs.dq_cycles_job, jobs.DQ_CYCLES_SQL),
+    (jobs.join_orphans_job, jobs.JOIN_ORPHANS_SQL),
 ]
 
 
