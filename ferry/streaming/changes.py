@@ -4,10 +4,10 @@ The target state is a Parquet table partitioned by a hash bucket of the key, hol
 last applied version (with its position, and a tombstone for deletes). Each micro-batch:
 
 1. normalises its events and keeps, per key, the last one (``operators.cdc``);
-2. reads only the state buckets its keys fall in, merges by position (a late event never
-   overrides a later one already applied), and
-3. overwrites just those buckets (dynamic partition overwrite), after checkpointing the merged
-   rows so the write does not read the files it replaces.
+2. reads only the state buckets its keys fall in (a semi join on the bucket column, pruned at
+   run time), merges by position (a late event never overrides a later one already applied), and
+3. overwrites just those buckets (dynamic partition overwrite, one file per bucket), after
+   checkpointing the merged rows so the write does not read the files it replaces.
 
 Merging is idempotent, so a batch replayed after a crash — even one whose write half finished —
 gives the same state; Spark's checkpoint decides which batches run again after a restart.
@@ -49,7 +49,7 @@ class StateTable:
         return any(st.getPath().getName().startswith("_bucket=") for st in fs.listStatus(p))
 
     def _write(self, rows: DataFrame) -> None:
-        (rows.withColumn("_bucket", bucket_of(F.col(KEY))).write.mode("overwrite")
+        (rows.withColumn("_bucket", bucket_of(F.col(KEY))).repartition("_bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.path))
 
     def initialise(self, snapshot: DataFrame) -> None:
@@ -57,12 +57,11 @@ class StateTable:
             self._write(cdc.snapshot_rows(snapshot, KEY, FIELDS))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = cdc.change_rows(account_events(batch), KEY, FIELDS)
-        changes = cdc.merge_state(changes, KEY, FIELDS).withColumn("_bucket", bucket_of(F.col(KEY))).checkpoint()
-        touched = [r["_bucket"] for r in changes.select("_bucket").distinct().collect()]  # at most BUCKETS ids
-        if not touched:
-            return
-        current = self.spark.read.parquet(self.path).where(F.col("_bucket").isin(touched)).drop("_bucket")
+        changes = cdc.merge_state(cdc.change_rows(account_events(batch), KEY, FIELDS), KEY, FIELDS)
+        changes = changes.withColumn("_bucket", bucket_of(F.col(KEY)))
+        # Only the buckets this batch touches are read (the semi join prunes partitions at run time).
+        touched = changes.select("_bucket").distinct()
+        current = self.spark.read.parquet(self.path).join(touched, "_bucket", "left_semi").drop("_bucket")
         merged = cdc.merge_state(current.unionByName(changes.drop("_bucket")), KEY, FIELDS).checkpoint()
         self._write(merged)
 
