@@ -40,6 +40,11 @@ def quality_scan_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return saved.drop("scanned_at").orderBy(quality.severity_rank(F.col("severity")), F.desc("affected_count"))
 
 
+def dq_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error and warning counts of the scan and whether the copy may proceed."""
+    return quality.scan_summary(quality_scan_accounts(spark, base_dir))
+
+
 def search_results(saved: DataFrame, table_name: str | None, severity: str | None, limit: int) -> DataFrame:
     scope = saved if table_name is None else saved.where(F.col("table_name") == table_name)
     verdict = scope.agg((F.count_if(F.col("severity") == "error") == 0).alias("can_proceed"))
@@ -172,3 +177,9 @@ JOIN_ORPHANS_SQL = """
 SELECT payment_id, account_id FROM payments_src p
 WHERE account_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM src_accounts a WHERE a.account_id = p.account_id)
 """
+
+DQ_SUMMARY_SQL = f"""
+SELECT count(*) FILTER (WHERE severity = 'error') AS errors, count(*) FILTER (WHERE severity = 'warning') AS warnings,
+       count(*) FILTER (WHERE severity = 'error') = 0 AS can_proceed
+FROM ({QUALITY_SCAN_ACCOUNTS_SQL})
+"""

@@ -15,6 +15,8 @@ CASES = [
     (jobs.union_evolved_job, jobs.UNION_EVOLVED_SQL),
     (jobs.src_file_digest_job, jobs.SRC_FILE_DIGEST_SQL),
     (jobs.decode_messages_job, jobs.DECODE_MESSAGES_SQL),
+    (jobs.csv_roundtrip_job, jobs.CSV_ROUNDTRIP_SQL),
+    (jobs.json_roundtrip_job, jobs.JSON_ROUNDTRIP_SQL),
 ]
 
 
@@ -63,3 +65,22 @@ def test_binary_digest_matches_file_bytes(spark, tmp_path):
     p.write_bytes(b"1,2\n3,4\n")
     got = jobs.binary_file_digests(spark, str(tmp_path), "*.csv").collect()
     assert got[0].md5 == hashlib.md5(b"1,2\n3,4\n").hexdigest()
+
+
+def test_range_predicates_cover_each_key_once():
+    from ferry.sources.files import range_predicates
+    preds = range_predicates("id", 1, 103, 10)
+    assert preds[-1] == "id IS NULL" and len(preds) == 11
+    covered = []
+    for p in preds[:-1]:
+        lo, hi = [int(x) for x in p.replace("id BETWEEN ", "").split(" AND ")]
+        covered.extend(range(lo, hi + 1))
+    assert covered == list(range(1, 104))
+    assert range_predicates("id", 5, 4, 3) == ["id IS NULL"]
+
+
+def test_records_per_file_is_clamped():
+    from ferry.sources.files import records_per_file
+    assert records_per_file(10) == 500_000
+    assert records_per_file(10_000_000) == 100
+    assert records_per_file(1000) == 32 * 1024 * 1024 // 1000

@@ -12,6 +12,7 @@ CASES = [
     (jobs.dq_encoding_job, jobs.DQ_ENCODING_SQL),
     (jobs.dq_cycles_job, jobs.DQ_CYCLES_SQL),
     (jobs.join_orphans_job, jobs.JOIN_ORPHANS_SQL),
+    (jobs.dq_summary_job, jobs.DQ_SUMMARY_SQL),
 ]
 
 
