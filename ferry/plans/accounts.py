@@ -70,8 +70,14 @@ def read_src_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, key: str = "account_id", order_first: str = "updated_at",
-                   null_preferred: str = "full_name") -> DataFrame:
-    """One row per key by max(struct(order..., remaining columns)); see the module docstring."""
+                   null_preferred: str = "full_name", keep: list[str] | None = None) -> DataFrame:
+    """One row per key by max(struct(order..., remaining columns)); see the module docstring.
+
+    With ``keep``, only those columns (besides the key and ordering columns) are carried, so the
+    scan reads nothing else — long text columns stay on disk when a lookup needs one code column.
+    """
+    if keep is not None:
+        df = df.select(key, order_first, null_preferred, *[c for c in keep if c not in (key, order_first, null_preferred)])
     rest = [c for c in df.columns if c not in (key, order_first, null_preferred)]
     ordering = F.struct(
         F.col(order_first).alias("_o1"),

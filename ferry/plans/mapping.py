@@ -80,7 +80,7 @@ def lookup_dimension(fact: DataFrame, dim: DataFrame, key: str, columns: list[st
 
 def map_lookup_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     payments = read_table(spark, base_dir, "payments_src", ["payment_id", "account_id"])
-    dim = latest_per_key(read_src_accounts(spark, base_dir)).select("account_id", "country_code")
+    dim = latest_per_key(read_src_accounts(spark, base_dir), keep=["country_code"]).select("account_id", "country_code")
     return lookup_dimension(payments, dim, "account_id", ["country_code"]).select("payment_id", "account_id", "country_code")
 
 
@@ -132,7 +132,7 @@ def copy_split_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def copy_merge_payments_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     payments = read_table(spark, base_dir, "payments_src", ["payment_id", "account_id", "amount", "paid_at"])
-    accounts = latest_per_key(read_src_accounts(spark, base_dir)).select("account_id", "full_name", "country_code")
+    accounts = latest_per_key(read_src_accounts(spark, base_dir), keep=["country_code"]).select("account_id", "full_name", "country_code")
     return mapping.merge_tables(
         {"payments_src": payments, "src_accounts": accounts},
         [("src_accounts", "account_id", "inner")],
