@@ -50,20 +50,22 @@ def load_in_ranges(spark: SparkSession, snapshot: DataFrame, work: str, stop_aft
     load_path = os.path.join(work, "load")
     done = read_written(spark, manifest_path, MANIFEST_SCHEMA).where("passed").select("_chunk").distinct()
     pending = snapshot.join(done, "_chunk", "left_anti")
-    chunks = [r["_chunk"] for r in pending.select("_chunk").distinct().orderBy("_chunk").collect()]  # one id per range
-    if not chunks:
-        return True
+    todo = pending.select("_chunk").distinct()
     if stop_after_ranges is not None:
-        chunks = chunks[:stop_after_ranges]
-    batch = pending.where(F.col("_chunk").isin(chunks))
+        todo = todo.orderBy("_chunk").limit(stop_after_ranges)
+    todo = todo.checkpoint()
+    n_todo = todo.count()
+    if n_todo == 0:
+        return True
+    batch = pending.join(todo, "_chunk", "left_semi")
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_chunk").parquet(load_path))
-    written = spark.read.parquet(load_path).where(F.col("_chunk").isin(chunks))
+    written = spark.read.parquet(load_path).join(todo, "_chunk", "left_semi")
     cols = [KEY, *FIELDS, "country_code", "balance"]
     check = reconcile.compare_chunk_checksums(batch.withColumn("_k", F.col("_chunk")), written.withColumn("_k", F.col("_chunk")),
                                               "_k", cols, 1).withColumnRenamed("chunk_id", "_chunk")
     write_table(check.select("_chunk", "source_rows", "target_rows", "source_checksum", "target_checksum", "passed"),
                 manifest_path, mode="append")
-    return stop_after_ranges is None or len(chunks) < stop_after_ranges
+    return stop_after_ranges is None or n_todo < stop_after_ranges
 
 
 def replay(spark: SparkSession, loaded: DataFrame, log: DataFrame, work: str) -> DataFrame:

@@ -41,3 +41,14 @@ def test_running_mean_spreads_a_hot_key(spark):
         sums[k] = sums.get(k, 0) + t % 7
         counts[k] = counts.get(k, 0) + 1
         assert abs(got[(k, t)] - sums[k] / counts[k]) < 1e-9
+
+
+def test_next_in_key_matches_lead(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ferry.operators.windows import next_in_key
+    df = spark.range(0, 4000, 1, 5).select((F.col("id") % 4 == 0).cast("int").alias("k"), ((F.col("id") * 7919) % 4001).alias("t"))
+    got = {(r.k, r.t): r.next_value for r in next_in_key(df, "k", ["t"], "t").collect()}
+    want = {(r.k, r.t): r.n for r in df.withColumn("n", F.lead("t").over(Window.partitionBy("k").orderBy("t"))).collect()}
+    assert got == want
