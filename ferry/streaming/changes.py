@@ -26,8 +26,8 @@ from ferry.session import new_work_dir
 from ferry.sources.tables import MIGRATION_TABLES, read_declared
 from ferry.streaming.feed import feed_schema, read_feed, run_available, stage_feed
 
-BUCKETS = 64
-FEED_PARTS = 4
+BUCKETS = 32
+FEED_PARTS = 2
 
 
 def bucket_of(key) -> F.Column:
