@@ -37,8 +37,8 @@ WORDS = ["amber", "bright", "calm", "distant", "early", "gentle", "hollow", "qui
          "silver", "steady", "warm", "river", "meadow", "harbor", "summit", "lantern", "orchard"]
 DOMAINS = ["example.com", "example.org", "example.net", "mail.example", "post.example"]
 
-# Birth dates of generated people make them 18 to 80 years old on this reference day.
-AGE_REFERENCE_DAY = "2025-03-01"
+# Birth dates of generated people make them 18 to 80 years old on this day.
+AGE_BASE_DAY = "2025-03-01"
 
 
 def _pick(pool: list[str], seed: Column, salt: int = 0) -> Column:
@@ -171,13 +171,13 @@ def fake_integer(seed: Column, lo: int = 1, hi: int = 999999) -> Column:
 
 
 def fake_date(seed: Column) -> Column:
-    """A date within the 20 years before the reference day."""
-    return F.date_sub(F.lit(AGE_REFERENCE_DAY).cast("date"), F.pmod(seed, F.lit(20 * 365)).cast("int"))
+    """A date within the 20 years before the base day."""
+    return F.date_sub(F.lit(AGE_BASE_DAY).cast("date"), F.pmod(seed, F.lit(20 * 365)).cast("int"))
 
 
 def fake_dob(seed: Column) -> Column:
-    """A birth date making the person 18 to 80 years old on the reference day."""
-    youngest = F.add_months(F.lit(AGE_REFERENCE_DAY).cast("date"), -18 * 12)
+    """A birth date making the person 18 to 80 years old on the base day."""
+    youngest = F.add_months(F.lit(AGE_BASE_DAY).cast("date"), -18 * 12)
     return F.date_sub(youngest, F.pmod(seed, F.lit(62 * 365)).cast("int"))
 
 
@@ -230,7 +230,7 @@ def generate(name: str, seed: Column, config: dict | None = None) -> Column:
     return fn(seed) if fn else unknown_generator(seed)
 
 
-# ---- The same generators written as DuckDB SQL text, used by reference queries in tests ------------
+# ---- The same generators written as DuckDB SQL text, used by the SQL checks in tests ------------
 
 def seed_sql(value_sql: str) -> str:
     """DuckDB text of ``hashing.pseudo_seed`` over a SQL value."""
@@ -249,4 +249,4 @@ def fake_name_sql(seed: str) -> str:
 
 
 def fake_date_sql(seed: str) -> str:
-    return f"(DATE '{AGE_REFERENCE_DAY}' - CAST(({seed}) % {20 * 365} AS INTEGER))"
+    return f"(DATE '{AGE_BASE_DAY}' - CAST(({seed}) % {20 * 365} AS INTEGER))"

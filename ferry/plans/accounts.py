@@ -150,7 +150,7 @@ def copy_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_written(spark, paths["target"], TARGET_SCHEMA + ", _reject_reason string").select(*TARGET_COLUMNS)
 
 
-# DuckDB reference of the unmasked copy (views named after the tables); other references build on it.
+# The unmasked copy as DuckDB SQL (views named after the tables); other SQL checks build on it.
 ACCOUNTS_COPY_CTE = r"""
 dedup AS (
   SELECT * FROM src_accounts

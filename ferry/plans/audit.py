@@ -88,7 +88,7 @@ def usage_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_k_per_group(g, ["tenant_id"], [F.desc("month")], USAGE_MONTHS, "_r").drop("_r")
 
 
-# ---- DuckDB references ---------------------------------------------------------------------------
+# ---- Expected results as DuckDB SQL ----------------------------------------------------------
 
 AUDIT_SEARCH_SQL = f"""
 WITH m AS (SELECT * FROM audit_trail WHERE status = '{SEARCH['status']}' AND action ILIKE '{SEARCH['action_pattern']}'

@@ -141,7 +141,7 @@ def catalog_append_job(spark: SparkSession, base_dir: str, connection_id: int =
     return spark.read.parquet(os.path.join(catalog_dir, "appended"))
 
 
-# ---- DuckDB references ---------------------------------------------------------------------------
+# ---- Expected results as DuckDB SQL ----------------------------------------------------------
 
 _LATEST = """(SELECT connection_id, table_name, catalog_type, snapshot_id, data, computed_at, expires_at FROM catalog_snapshots {where}
   QUALIFY row_number() OVER (PARTITION BY connection_id, table_name, catalog_type ORDER BY computed_at DESC, snapshot_id DESC) = 1)"""

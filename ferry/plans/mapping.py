@@ -148,7 +148,7 @@ def prewrite_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mapping.prewrite_check(src, out, "account_id")
 
 
-# ---- DuckDB references ---------------------------------------------------------------------------
+# ---- Expected results as DuckDB SQL ----------------------------------------------------------
 
 MAP_RENAME_CAST_SQL = """
 SELECT payment_id AS id, account_id AS customer_id, try_cast(round(amount, 2) AS DECIMAL(18,2)) AS amount,

@@ -127,7 +127,7 @@ def full_migration_with_cdc_job(spark: SparkSession, base_dir: str) -> DataFrame
     return migrate_accounts(spark, src, log, new_work_dir(spark, "full_migration_with_cdc"))
 
 
-# ---- DuckDB reference ----------------------------------------------------------------------------
+# ---- Expected results as DuckDB SQL ----------------------------------------------------------
 
 FULL_MIGRATION_WITH_CDC_SQL = CDC_APPLY_SQL.replace("SELECT account_id, full_name, email, status FROM dedup WHERE", """,
 state AS (SELECT account_id, full_name, email, status FROM dedup WHERE""").replace(

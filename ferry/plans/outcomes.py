@@ -85,7 +85,7 @@ def outcome_running_rating_job(spark: SparkSession, base_dir: str) -> DataFrame:
                       round_half_up(F.least(F.greatest(F.col("_mean"), F.lit(0.0)), F.lit(1.0)), 6).alias("usefulness"))
 
 
-# ---- DuckDB references ---------------------------------------------------------------------------
+# ---- Expected results as DuckDB SQL ----------------------------------------------------------
 
 _FACTS = """(SELECT j.job_id, j.source_engine, j.target_engine, j.total_rows, j.status,
    round(c.done / c.n_all, 4) AS success_rate, round(c.avg_ms, 2) AS avg_ms, coalesce(e.errors, []) AS errors

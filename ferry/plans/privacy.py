@@ -140,7 +140,7 @@ def pii_unmasked_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return pii.unmasked_pii_columns(frames, read_table(spark, base_dir, "mask_rules"))
 
 
-# ---- DuckDB references ---------------------------------------------------------------------------
+# ---- Expected results as DuckDB SQL ----------------------------------------------------------
 
 _SEED = synthetic.seed_sql("account_id")
 

@@ -94,7 +94,7 @@ def join_orphans_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return pay.where(F.col("account_id").isNotNull()).join(acc, "account_id", "left_anti").select("payment_id", "account_id")
 
 
-# ---- DuckDB references ---------------------------------------------------------------------------
+# ---- Expected results as DuckDB SQL ----------------------------------------------------------
 
 _DATE_OK = ("coalesce(try_strptime(birth_date, '%Y-%m-%d'), try_strptime(birth_date, '%d/%m/%Y'), "
             "try_strptime(birth_date, '%m/%d/%Y'), try_strptime(birth_date, '%Y%m%d'))")

@@ -113,7 +113,7 @@ def write_strict_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return writes.strict_conflicts(batch, target, "account_id")
 
 
-# ---- DuckDB references ---------------------------------------------------------------------------
+# ---- Expected results as DuckDB SQL ----------------------------------------------------------
 
 SCAN_PK_RANGE_SQL = f"SELECT account_id, full_name, email, updated_at FROM src_accounts WHERE account_id BETWEEN {SCAN_LO} AND {SCAN_HI}"
 

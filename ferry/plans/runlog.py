@@ -150,7 +150,7 @@ def runlog_benchmark_job(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("retried_chunks", F.lit(0)).cast("bigint").alias("retried_chunks"))
 
 
-# ---- DuckDB references ---------------------------------------------------------------------------
+# ---- Expected results as DuckDB SQL ----------------------------------------------------------
 
 RUNLOG_SUMMARY_SQL = """
 SELECT job_id, count(*) AS total_chunks, count(*) FILTER (WHERE lower(status) = 'completed') AS completed,

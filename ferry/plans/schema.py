@@ -57,7 +57,7 @@ def snapshot_changelog_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return matching.snapshot_changelog(old, new, "account_id", CHANGELOG_COLUMNS)
 
 
-# ---- DuckDB references ---------------------------------------------------------------------------
+# ---- Expected results as DuckDB SQL ----------------------------------------------------------
 
 CAST_AUDIT_SQL = """
 WITH c AS (SELECT credit_limit, TRY_CAST(credit_limit AS INTEGER) AS cl, balance_text, TRY_CAST(balance_text AS DECIMAL(18,2)) AS bt,

@@ -155,7 +155,7 @@ def recon_rerun_subset_job(spark: SparkSession, base_dir: str, job_id: int = RER
         "chunk_id", "table_name", "pk_start", "pk_end", "status", "validation_status")
 
 
-# ---- DuckDB references (views named after the tables) ------------------------------------------
+# ---- Expected results as DuckDB SQL (views named after the tables) ---------------------------
 
 _ROW_VALUE = ("('0x' || substr(md5(concat_ws('|', coalesce(cast(account_id AS VARCHAR), 'NULL'), "
               "coalesce(full_name, 'NULL'), coalesce(email, 'NULL'), coalesce(country_code, 'NULL'), "
