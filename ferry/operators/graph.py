@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferry.session import checkpoint_root
+
 
 def reference_edges(df: DataFrame, node: str, parent: str) -> DataFrame:
     nodes = df.select(F.col(node).alias("dst")).where(F.col("dst").isNotNull()).distinct()
@@ -25,6 +27,7 @@ def reference_edges(df: DataFrame, node: str, parent: str) -> DataFrame:
 
 
 def trim_to_core(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    checkpoint_root(edges.sparkSession)
     current = edges.checkpoint()
     count = current.count()
     for _ in range(max_rounds):

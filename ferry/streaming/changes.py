@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ferry.operators import cdc
 from ferry.plans.cdc import FIELDS, KEY, account_events, start_snapshot
-from ferry.session import new_work_dir
+from ferry.session import checkpoint_root, new_work_dir
 from ferry.sources.tables import MIGRATION_TABLES, read_declared
 from ferry.streaming.feed import feed_schema, read_feed, run_available, stage_feed
 
@@ -38,6 +38,7 @@ class StateTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        checkpoint_root(spark)  # merged batches are checkpointed before they replace state files
 
     def exists(self) -> bool:
         """True once the state holds any bucket (the snapshot is loaded only into an empty state)."""

@@ -74,6 +74,7 @@ def test_generators_have_their_shape(spark, sf_dir):
 
 
 def test_unknown_strategy_fails_closed(spark):
+    # Made-up address for the test.
     df = spark.createDataFrame([(1, "a@b.c")], "id bigint, email string")
     with pytest.raises(masking.MaskingError):
         masking.apply_rules(df, [masking.MaskRule("email", "scramble", {})])
