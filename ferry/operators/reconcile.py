@@ -82,11 +82,6 @@ def compare_chunk_checksums(src: DataFrame, tgt: DataFrame, key: str, cols: Sequ
     )
 
 
-def canonical_text(c: Column, data_type: str) -> Column:
-    """Text form used by fingerprints: decimals plain, timestamps without trailing zero fraction."""
-    return null_as_text(c)
-
-
 def row_hash(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
     """md5 of all columns but ``exclude`` in column-name order, joined by '|', null as NULL."""
     cols = sorted(c for c in df.columns if c not in set(exclude))
