@@ -21,9 +21,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferry.functions.dates import parse_date_multi, reformat_date_text
 from ferry.functions.text import round_half_up, strip_ws
+from ferry.operators.conversion import check_mapping_types
 
 # Texts that read as true for a boolean target (compared after trim and lower case).
 TRUE_WORDS = ["true", "yes", "1", "y"]
@@ -202,3 +204,21 @@ def prewrite_check(batch_in: DataFrame, batch_out: DataFrame, key: str) -> DataF
     i = batch_in.agg(F.count(F.lit(1)).alias("rows_in"))
     o = batch_out.agg(F.count(F.lit(1)).alias("rows_out"), F.count_if(F.col(key).isNull()).alias("null_keys"))
     return i.crossJoin(o).withColumn("passed", (F.col("null_keys") == 0) & (F.col("rows_out") <= F.col("rows_in")))
+
+
+def copy_table(df: DataFrame, target_schema: str, mappings: dict[str, str] | None = None, confirm_lossy: bool = False) -> DataFrame:
+    """Map a table onto a target schema: explicit ``target <- source`` pairs, else the same name.
+
+    Target columns with no source are left out; every cast is classified first (unsafe raises,
+    lossy raises unless confirmed), then one projection casts with ``try_cast``.
+    """
+    target = T.StructType.fromDDL(target_schema) if hasattr(T.StructType, "fromDDL") else None
+    if target is None:
+        target = df.sparkSession.createDataFrame([], target_schema).schema
+    pairs = {}
+    for f in target.fields:
+        src = (mappings or {}).get(f.name, f.name if f.name in df.columns else None)
+        if src is not None:
+            pairs[src] = (f.name, f.dataType.simpleString())
+    check_mapping_types(df.schema, pairs, confirm_lossy=confirm_lossy)
+    return df.select(*[F.col(src).try_cast(t).alias(tgt) for src, (tgt, t) in pairs.items()])

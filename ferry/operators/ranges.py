@@ -98,3 +98,10 @@ def match_ranges(df: DataFrame, key: str, ranges: DataFrame, start: str = "pk_st
     rows = df.withColumn("_bucket", F.floor(F.col(key) / width))
     cond = (rows["_bucket"] == exploded["_bucket"]) & (rows[key] >= exploded["_s"]) & (rows[key] <= exploded["_e"])
     return rows.join(exploded, cond, how).drop("_bucket")
+
+
+def hash_buckets(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Rows per hash bucket ``pmod(xxhash64(key), n)``: even work for uuid or sparse keys, no sort."""
+    b = F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
+    return df.where(F.col(key).isNotNull()).groupBy(b.alias("bucket")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_distinct(key).cast("bigint").alias("keys"))

@@ -26,3 +26,23 @@ def test_job_matches_sql(spark, sf_dir, duck, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same(job(spark, odd_dir), duck_odd, sql)
+
+
+def test_copy_table_maps_by_name_and_refuses_lossy(spark):
+    from ferry.operators.conversion import CastRefused
+    from ferry.operators.mapping import copy_table
+    # Made-up rows for the test.
+    df = spark.createDataFrame([(1, "Ann", "12.5", 7)], "id bigint, name string, amount string, extra int")
+    out = copy_table(df, "id bigint, full_name string, amount decimal(10,2)", {"full_name": "name"})
+    assert out.columns == ["id", "full_name", "amount"]
+    assert out.first()["amount"] == __import__("decimal").Decimal("12.50")
+    with pytest.raises(CastRefused):
+        copy_table(df, "id int", confirm_lossy=False)
+    assert copy_table(df, "id int", confirm_lossy=True).first()["id"] == 1
+
+
+def test_hash_buckets_cover_all_rows(spark):
+    from ferry.operators.ranges import hash_buckets
+    df = spark.range(0, 1000).withColumnRenamed("id", "k")
+    rows = hash_buckets(df, "k", 8).collect()
+    assert sum(r.rows for r in rows) == 1000 and len(rows) == 8
