@@ -33,6 +33,8 @@ class TableSpec:
     date_text: list[str] = field(default_factory=list)
     unique: list[list[str]] = field(default_factory=list)
     fks: list[tuple[str, str, str]] = field(default_factory=list)  # (column, parent table, parent column)
+    # Check a composite key column by column (as a per-column scanner does) instead of as a whole.
+    per_column_keys: bool = False
 
 
 def severity_rank(c: Column) -> Column:
@@ -63,7 +65,13 @@ def scan_table(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | N
     entries: list[Column] = []
     rows = F.col("_rows")
     key = spec.pk
-    if key:
+    if key and spec.per_column_keys and len(key) > 1:
+        for i, k in enumerate(key):
+            aggs.append(F.count_distinct(F.col(k)).alias(f"_dkc{i}"))
+            aggs.append(F.count_if(F.col(k).isNull()).alias(f"_nkc{i}"))
+            entries.append(_issue(spec.name, "duplicate_pk", k, "error", rows - F.col(f"_dkc{i}"), rows))
+            entries.append(_issue(spec.name, "null_pk", k, "error", F.col(f"_nkc{i}"), rows))
+    elif key:
         key_col = F.struct(*[F.col(k) for k in key]) if len(key) > 1 else F.col(key[0])
         all_present = F.lit(True)
         for k in key:

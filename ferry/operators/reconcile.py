@@ -51,9 +51,10 @@ def table_checksums(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def compare_checksums(src: DataFrame, tgt: DataFrame, cols: Sequence[str]) -> DataFrame:
+def compare_checksums(src: DataFrame, tgt: DataFrame, cols: Sequence[str], target_cols: Sequence[str] | None = None) -> DataFrame:
+    """Both sides' checksums; ``target_cols`` pairs each source column with a differently named target column."""
     s = table_checksums(src, cols).select(F.col("checksum").alias("source_checksum"), F.col("xor").alias("source_xor"))
-    t = table_checksums(tgt, cols).select(F.col("checksum").alias("target_checksum"), F.col("xor").alias("target_xor"))
+    t = table_checksums(tgt, target_cols or cols).select(F.col("checksum").alias("target_checksum"), F.col("xor").alias("target_xor"))
     return s.crossJoin(t)
 
 

@@ -33,3 +33,23 @@ def test_cycles_brute_force(spark):
     df = spark.createDataFrame(rows, "account_id bigint, referrer_id bigint")
     got = {r.node: (r.cycle_length, r.cycle_min_id) for r in graph.cycle_members(graph.reference_edges(df, "account_id", "referrer_id")).collect()}
     assert got == {1: (3, 1), 2: (3, 1), 3: (3, 1), 7: (1, 7), 5: (1, 5)}
+
+
+def test_composite_key_whole_versus_per_column(spark):
+    from ferry.operators.quality import TableSpec, scan_table
+    # Made-up order lines: (1,1) and (1,2) are distinct keys, though order_id repeats.
+    df = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "order_id bigint, line bigint")
+    whole = scan_table(df, TableSpec("lines", pk=["order_id", "line"])).collect()
+    assert whole == []
+    per_col = {(r.check_type, r.column_name): r.affected_count for r in
+               scan_table(df, TableSpec("lines", pk=["order_id", "line"], per_column_keys=True)).collect()}
+    assert per_col == {("duplicate_pk", "order_id"): 1, ("duplicate_pk", "line"): 1}
+
+
+def test_mapped_column_checksums(spark):
+    from ferry.operators.reconcile import compare_checksums
+    # Made-up rows for the test: the same values under other column names.
+    a = spark.createDataFrame([(1, "x"), (2, None)], "id bigint, name string")
+    b = spark.createDataFrame([(2, None), (1, "x")], "key bigint, label string")
+    r = compare_checksums(a, b, ["id", "name"], ["key", "label"]).first()
+    assert r.source_checksum == r.target_checksum and r.source_xor == r.target_xor
