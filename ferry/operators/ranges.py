@@ -82,10 +82,17 @@ def approx_balanced_ranges(df: DataFrame, key: str, n: int, accuracy: int = 100_
                                                           F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
+MAX_BUCKETS_PER_RANGE = 1_000_000
+
+
 def bucket_width(ranges: DataFrame, start: str, end: str) -> int:
-    """Bucket width for range membership: the mean range width (one number from an aggregate)."""
-    w = ranges.agg(F.avg(F.col(end) - F.col(start) + 1)).first()[0]
-    return max(1, int(w or 1))
+    """Bucket width for range membership: the mean range width, but never so small that one range
+    explodes into more than ``MAX_BUCKETS_PER_RANGE`` buckets (one aggregate, two numbers)."""
+    r = ranges.agg(F.avg(F.col(end) - F.col(start) + 1).alias("mean"),
+                   F.max(F.col(end) - F.col(start) + 1).alias("widest")).first()
+    mean = int(r["mean"] or 1)
+    widest = int(r["widest"] or 1)
+    return max(1, mean, -(-widest // MAX_BUCKETS_PER_RANGE))
 
 
 def match_ranges(df: DataFrame, key: str, ranges: DataFrame, start: str = "pk_start", end: str = "pk_end",

@@ -55,6 +55,7 @@ def catalog_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_stale_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys whose latest entry has expired; an expired older entry behind a fresh one does not count."""
     latest = latest_entries(read_declared(spark, base_dir, "catalog_snapshots"), False, _now())
     return latest.where(F.col("expires_at").isNotNull() & (F.col("expires_at") <= _now())).select(*KEY, "expires_at")
 
@@ -72,6 +73,11 @@ def catalog_purge_job(spark: SparkSession, base_dir: str, table_name: str = PURG
 
 
 def estate_summary(latest: DataFrame) -> DataFrame:
+    """One row over the estate from the latest entry of every (connection, table, type).
+
+    Facts of all catalog types are combined per table, so a table's size, long-column and growth
+    facts are all seen (keeping only one entry per table would leave most flags empty).
+    """
     v = J.parse(F.col("data"))
     facts = latest.groupBy("connection_id", "table_name").agg(
         F.max(F.when(F.col("catalog_type") == "statistics", J.field(v, "row_count", "bigint"))).alias("row_count"),
@@ -101,6 +107,8 @@ def catalog_estate_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def growth(catalog: DataFrame) -> DataFrame:
+    """Growth between consecutive statistics snapshots of a table (each compared with the one before
+    it, never with itself)."""
     v = J.parse(F.col("data"))
     kind = J.json_kind(J.field_type(v, "row_count"))
     stats = catalog.where((F.col("catalog_type") == "statistics") & kind.isin("integer", "number")).select(

@@ -55,6 +55,11 @@ def runlog_performance_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def runlog_live_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per job: chunk counts by state, progress, error rate and an ETA.
+
+    Every chunk counts once: the worker count comes from the same grouped pass instead of a join
+    to heartbeat rows, which would multiply the chunk counts by the number of heartbeats.
+    """
     c = _chunks(spark, base_dir)
     g = c.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("total"), *[F.count_if(_status() == s).alias(s) for s in ["completed", "failed", "pending"]],
