@@ -35,9 +35,10 @@ def bucket_of(key) -> F.Column:
 
 
 class StateTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, quarantine: str | None = None):
         self.spark = spark
         self.path = path
+        self.quarantine = quarantine or path.rstrip("/") + "_quarantine"
         checkpoint_root(spark)  # merged batches are checkpointed before they replace state files
 
     def exists(self) -> bool:
@@ -58,7 +59,11 @@ class StateTable:
             self._write(cdc.snapshot_rows(snapshot, KEY, FIELDS))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = cdc.merge_state(cdc.change_rows(account_events(batch), KEY, FIELDS), KEY, FIELDS)
+        events = account_events(batch)
+        # Malformed events of this batch, with their reason (rewritten if the batch runs again).
+        (events.where(~F.col("ok")).select("event_id", "op", KEY, "reject_reason").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.quarantine))
+        changes = cdc.merge_state(cdc.change_rows(events, KEY, FIELDS), KEY, FIELDS)
         changes = changes.withColumn("_bucket", bucket_of(F.col(KEY)))
         # Only the buckets this batch touches are read (the semi join prunes partitions at run time).
         touched = changes.select("_bucket").distinct()
