@@ -57,10 +57,18 @@ def _job_chunks(spark: SparkSession, base_dir: str, status: str, job_id: int, ta
 
 
 def resume_pending_job(spark: SparkSession, base_dir: str, job_id: int = JOB_ID, table: str = TABLE) -> DataFrame:
-    """Source rows outside every completed range; the new manifest lists the ranges still to copy."""
+    """Source rows outside every completed range; the ranges still to copy are appended to the manifest."""
     done = _job_chunks(spark, base_dir, "completed", job_id, table)
     src = read_table(spark, base_dir, "src_accounts", ["account_id", "updated_at"])
-    return ranges.match_ranges(src, "account_id", done, how="left_anti")
+    pending = ranges.match_ranges(src, "account_id", done, how="left_anti")
+    out = new_work_dir(spark, "resume_pending")
+    write_table(pending, os.path.join(out, "pending_rows"))
+    rows = spark.read.parquet(os.path.join(out, "pending_rows"))
+    new_ranges = ranges.equal_width_ranges(rows, "account_id", EQUAL_WIDTH).select(
+        F.lit(job_id).cast("bigint").alias("job_id"), F.lit(table).alias("table_name"), "pk_start", "pk_end",
+        F.col("rows").alias("rows_expected"), F.lit("pending").alias("status"))
+    write_table(new_ranges, os.path.join(out, "chunk_manifest"), mode="append")
+    return rows
 
 
 def skip_ranges_job(spark: SparkSession, base_dir: str, job_id: int = JOB_ID, table: str = TABLE,
@@ -83,14 +91,16 @@ def skip_ranges_job(spark: SparkSession, base_dir: str, job_id: int = JOB_ID, ta
 
 def rollback_ranges_job(spark: SparkSession, base_dir: str, job_id: int = JOB_ID, table: str = TABLE,
                         had_data: bool = True) -> DataFrame:
-    """Target rows left after undoing the job's completed ranges (empty if the target was empty before)."""
+    """Undo a job's load: the target without the rows of the job's completed ranges, written as the
+    new target version, with the rolled-back ranges recorded in the manifest (empty target if the
+    table was empty before the job)."""
     tgt = read_table(spark, base_dir, "tgt_accounts")
     out = new_work_dir(spark, "rollback_ranges")
     done = _job_chunks(spark, base_dir, "completed", job_id, table)
     write_table(done.select("chunk_id", "pk_start", "pk_end", F.lit("rolled_back").alias("status")), os.path.join(out, "manifest"))
-    if not had_data:
-        return tgt.limit(0)
-    return ranges.match_ranges(tgt, "account_id", done, how="left_anti")
+    result = ranges.match_ranges(tgt, "account_id", done, how="left_anti") if had_data else tgt.limit(0)
+    write_table(result, os.path.join(out, "target"))
+    return spark.read.schema(tgt.schema).parquet(os.path.join(out, "target"))
 
 
 def write_insert_ignore_job(spark: SparkSession, base_dir: str) -> DataFrame:
