@@ -25,17 +25,21 @@ class VersionedTable:
         jpath = jvm.org.apache.hadoop.fs.Path(self.path)
         return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
-    def versions(self) -> list[int]:
+    def _listed(self, complete_only: bool) -> list[int]:
         fs, jpath, jvm = self._fs()
         if not fs.exists(jpath):
             return []
         out = []
         for status in fs.listStatus(jpath):
             m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if m and (not complete_only or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
                 out.append(int(m.group(1)))
         return sorted(out)
 
+    def versions(self) -> list[int]:
+        """Complete versions (Spark's commit marker present)."""
+        return self._listed(complete_only=True)
+
     def version_path(self, version: int) -> str:
         return os.path.join(self.path, f"v={version:05d}")
 
@@ -44,12 +48,11 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(vs[-1])) if vs else None
 
     def write_version(self, df: DataFrame, version: int) -> int:
-        """Write ``version``; an existing complete version with that number is left as it is."""
-        if version in self.versions():
-            return version
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        """Write ``version`` into a folder that must not exist yet (nothing is ever overwritten)."""
+        df.write.mode("errorifexists").parquet(self.version_path(version))
         return version
 
     def write_next(self, df: DataFrame) -> int:
-        vs = self.versions()
+        """Write after every existing folder, complete or left over by a stopped run."""
+        vs = self._listed(complete_only=False)
         return self.write_version(df, (vs[-1] + 1) if vs else 1)
