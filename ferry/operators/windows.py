@@ -60,16 +60,22 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str =
     return j.withColumn(out, F.greatest("_lmax", "_omax")).drop("_pid", "_lmax", "_omax")
 
 
-def next_in_key(df: DataFrame, key: str, order: list[str], value: str, out: str = "next_value") -> DataFrame:
+def next_in_key(df: DataFrame, key: str, order: list[str], value: str, out: str = "next_value",
+                descending: bool = False) -> DataFrame:
     """``lead(value)`` within each key in ``order``, without sending a large key to one task.
 
     Rows are range-partitioned by (key, order); inside a partition the next row is local, and the
     last row of a key in one partition takes the first row of that key in the next partition
-    (a small table with one row per partition and key).
+    (a small table with one row per partition and key). With ``descending`` the order is reversed,
+    which gives ``lag`` in ascending order.
     """
-    parts = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order).withColumn("_pid", F.spark_partition_id())
-    local = parts.withColumn("_lnext", F.lead(value).over(Window.partitionBy("_pid", key).orderBy(*order)))
-    firsts = local.groupBy("_pid", key).agg(F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_first"))
+    sort_cols = [F.col(key)] + [F.desc(c) if descending else F.asc(c) for c in order]
+    parts = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).withColumn("_pid", F.spark_partition_id())
+    w_order = [F.desc(c) if descending else F.asc(c) for c in order]
+    local = parts.withColumn("_lnext", F.lead(value).over(Window.partitionBy("_pid", key).orderBy(*w_order)))
+    first_row = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
+    pick = F.max(first_row) if descending else F.min(first_row)
+    firsts = local.groupBy("_pid", key).agg(pick.alias("_first"))
     nxt = firsts.select("_pid", key, F.lead(F.col("_first._v")).over(Window.partitionBy(key).orderBy("_pid")).alias("_nfirst"))
     j = local.join(nxt, ["_pid", key], "left")
     return j.withColumn(out, F.coalesce("_lnext", "_nfirst")).drop("_pid", "_lnext", "_nfirst")

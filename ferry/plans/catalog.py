@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ferry.functions import json as J
 from ferry.functions.text import round_half_up
 from ferry.operators import profile
-from ferry.operators.windows import latest_per_group, top_k_per_group
+from ferry.operators.windows import latest_per_group, next_in_key, top_k_per_group
 from ferry.session import new_work_dir
 from ferry.sources.sinks import write_table
 from ferry.sources.tables import read_declared
@@ -113,8 +113,11 @@ def growth(catalog: DataFrame) -> DataFrame:
     kind = J.json_kind(J.field_type(v, "row_count"))
     stats = catalog.where((F.col("catalog_type") == "statistics") & kind.isin("integer", "number")).select(
         "snapshot_id", "connection_id", "table_name", "computed_at", J.field(v, "row_count", "double").cast("bigint").alias("row_count"))
-    w = Window.partitionBy("connection_id", "table_name").orderBy("computed_at", "snapshot_id")
-    prev = stats.withColumns({"_prev": F.lag("row_count").over(w), "_prev_at": F.lag("computed_at").over(w)})
+    # Previous snapshot of the same table, found without sending one busy table to a single task.
+    keyed = stats.withColumns({"_table": F.struct("connection_id", "table_name"),
+                               "_pv": F.struct(F.col("row_count").alias("rc"), F.col("computed_at").alias("at"))})
+    prev = next_in_key(keyed, "_table", ["computed_at", "snapshot_id"], "_pv", "_p", descending=True)
+    prev = prev.withColumns({"_prev": F.col("_p.rc"), "_prev_at": F.col("_p.at")}).drop("_table", "_pv", "_p")
     after = prev.where(F.col("_prev_at").isNotNull())
     added = F.greatest(F.col("row_count") - F.col("_prev"), F.lit(0))
     days = F.greatest(F.floor(F.timestamp_diff("MICROSECOND", F.col("_prev_at"), F.col("computed_at")) / F.lit(86_400_000_000)), F.lit(1))

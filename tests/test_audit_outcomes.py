@@ -52,3 +52,14 @@ def test_next_in_key_matches_lead(spark):
     got = {(r.k, r.t): r.next_value for r in next_in_key(df, "k", ["t"], "t").collect()}
     want = {(r.k, r.t): r.n for r in df.withColumn("n", F.lead("t").over(Window.partitionBy("k").orderBy("t"))).collect()}
     assert got == want
+
+
+def test_next_in_key_descending_matches_lag(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ferry.operators.windows import next_in_key
+    df = spark.range(0, 3000, 1, 4).select((F.col("id") % 3 == 0).cast("int").alias("k"), ((F.col("id") * 7919) % 3001).alias("t"))
+    got = {(r.k, r.t): r.next_value for r in next_in_key(df, "k", ["t"], "t", descending=True).collect()}
+    want = {(r.k, r.t): r.p for r in df.withColumn("p", F.lag("t").over(Window.partitionBy("k").orderBy("t"))).collect()}
+    assert got == want
