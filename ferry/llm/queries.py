@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import decontaminate, exact_copies, language, mixing, near_copies, quality
+from ferry.llm import decontaminate, exact_copies, language, mixing, near_copies, quality, repeats, suffix_tree
 from ferry.llm.tables import id_bucket, read_table, word_count
 
 
@@ -50,3 +50,15 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return taken.withColumn("source", F.element_at("pattern", 1)).join(
         F.broadcast(sources.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name"))
     ).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of each document without strings of 50 bytes that an earlier document has."""
+    return repeats.remove_repeats(read_table(spark, base_dir, "documents")).drop("kept_text")
+
+
+def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under a suffix tree learnt from six sevenths of them."""
+    held_out = id_bucket(F.col("doc_id"), 7) == 2
+    found = suffix_tree.score_texts(read_table(spark, base_dir, "documents").withColumn("learn", ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -41,6 +41,19 @@ def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
         first = last
 
 
+def _running_hash(joined: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[joined] * _power("up", _BASE, len(joined)))])
+
+
+def _between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix((sums[ends] - sums[starts]) * _power("down", pow(_BASE, -1, _MASK + 1), len(sums))[starts])
+
+
+def span_hashes(joined: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start up to, not including, its end."""
+    return _between(_running_hash(joined), starts, ends)
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of all texts in order, and where each text's words begin (one more entry than texts).
 
@@ -49,7 +62,6 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     joined = np.frombuffer((b" " + b" ".join(texts) + b" ").translate(PLAIN), np.uint8)
     edge = np.flatnonzero(np.diff(joined != 32))
     starts, ends = edge[::2] + 1, edge[1::2] + 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[joined] * _power("up", _BASE, len(joined)))])
-    hashes = mix((sums[ends] - sums[starts]) * _power("down", pow(_BASE, -1, _MASK + 1), len(joined))[starts])
+    hashes = span_hashes(joined, starts, ends)
     text_starts = np.cumsum([1] + [len(t) + 1 for t in texts])
     return hashes, np.searchsorted(starts, text_starts)
