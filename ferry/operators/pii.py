@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.functions.text import round_half_up
-from ferry.session import spread
 
 # Whole-value patterns of personal data (ASCII digits).
 VALUE_PATTERNS = {
@@ -60,7 +59,6 @@ def _whole_value(pattern: str) -> str:
 
 def value_pattern_shares(df: DataFrame, table_name: str) -> DataFrame:
     """Per (string column, pattern kind): match_pct over non-null values, in one aggregate."""
-    df = spread(df)
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     schema = "table_name string, column_name string, kind string, match_pct double"
     if not cols:
@@ -92,7 +90,6 @@ def pii_columns(frames: dict[str, DataFrame], threshold_pct: float = 50.0) -> Da
 
 def free_text_hits(df: DataFrame, table_name: str, column: str) -> DataFrame:
     """Per pattern kind: rows with at least one hit and the total number of matches."""
-    df = spread(df)
     aggs, entries = [], []
     for j, (kind, pat) in enumerate(FREE_TEXT_PATTERNS.items()):
         n = F.size(F.regexp_extract_all(F.col(column), F.lit(pat), F.lit(0)))

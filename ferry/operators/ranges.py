@@ -16,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferry.operators.windows import ordered_parts
+
 
 def equal_width_ranges(df: DataFrame, key: str, size: int) -> DataFrame:
     keys = df.select(key).where(F.col(key).isNotNull())
     lo = keys.agg(F.min(key).alias("_lo"))
-    with_id = keys.crossJoin(lo).withColumn("range_id", F.floor((F.col(key) - F.col("_lo")) / F.lit(size)).cast("bigint"))
+    with_id = keys.crossJoin(lo).withColumn("range_id", F.expr(f"(`{key}` - _lo) div {int(size)}"))
     g = with_id.groupBy("range_id", "_lo").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("distinct_keys"))
     start = F.col("_lo") + F.col("range_id") * F.lit(size)
     return g.select("range_id", start.cast("bigint").alias("pk_start"), (start + F.lit(size - 1)).cast("bigint").alias("pk_end"),
@@ -29,7 +31,7 @@ def equal_width_ranges(df: DataFrame, key: str, size: int) -> DataFrame:
 
 def global_row_number(df: DataFrame, order_col: str, name: str = "row_number") -> DataFrame:
     """1-based position of each row in ``order_col`` order (ties in any order), fully distributed."""
-    sorted_df = df.orderBy(order_col).withColumn("_pid", F.spark_partition_id())
+    sorted_df = ordered_parts(df, order_col)
     local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
     # One row per partition: small by construction (bounded by the partition count).
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

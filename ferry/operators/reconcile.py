@@ -28,7 +28,9 @@ def row_count_compare(src: DataFrame, tgt: DataFrame, table_name: str) -> DataFr
 
 
 def chunk_id(key: Column, size: int, lo: int = 0) -> Column:
-    return F.floor((key - F.lit(lo)) / F.lit(size)).cast("bigint")
+    offset = key - F.lit(lo)
+    # Whole-number division: a double would round keys above 2^53 into a neighbouring range.
+    return F.call_function("div", offset - F.pmod(offset, F.lit(size)), F.lit(size)).cast("bigint")
 
 
 def chunk_counts(src: DataFrame, tgt: DataFrame, key: str, size: int) -> DataFrame:

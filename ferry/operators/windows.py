@@ -14,6 +14,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferry.session import new_work_dir
+
+
+def ordered_parts(df: DataFrame, *order) -> DataFrame:
+    """Rows dealt to partitions by ranges of ``order``, with ``_pid`` ascending along it.
+
+    The result is written once: every branch that later meets another on ``_pid`` then sees the same
+    numbers, however Spark samples the ranges or merges partitions.
+    """
+    spark = df.sparkSession
+    parts = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    path = new_work_dir(spark, "ordered-parts")
+    parts.write.parquet(path)
+    return spark.read.schema(parts.schema).parquet(path)
+
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     w = Window.partitionBy(*group).orderBy(*order)
@@ -31,7 +46,7 @@ def running_mean_by_key(df: DataFrame, key: str, order: list[str], value: str, p
 
     Adds ``_n`` (1-based position within the key) and ``out``.
     """
-    sorted_df = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order).withColumn("_pid", F.spark_partition_id())
+    sorted_df = ordered_parts(df, key, *order)
     w_local = Window.partitionBy("_pid", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = sorted_df.withColumns({"_lsum": F.sum(value).over(w_local), "_lcnt": F.count(F.lit(1)).over(w_local)})
     totals = local.groupBy("_pid", key).agg(F.sum(value).alias("_tsum"), F.count(F.lit(1)).alias("_tcnt"))
@@ -50,7 +65,7 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str =
     Distributed like ``running_mean_by_key``: range partitions, a local running max, and the
     max of every earlier partition as an offset (a table with one row per partition).
     """
-    parts = df.repartitionByRange(order_col).sortWithinPartitions(order_col).withColumn("_pid", F.spark_partition_id())
+    parts = ordered_parts(df, order_col)
     w_local = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = parts.withColumn("_lmax", F.max(value_col).over(w_local))
     per_part = local.groupBy("_pid").agg(F.max(value_col).alias("_pmax"))
@@ -70,7 +85,7 @@ def next_in_key(df: DataFrame, key: str, order: list[str], value: str, out: str
     which gives ``lag`` in ascending order.
     """
     sort_cols = [F.col(key)] + [F.desc(c) if descending else F.asc(c) for c in order]
-    parts = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).withColumn("_pid", F.spark_partition_id())
+    parts = ordered_parts(df, *sort_cols)
     w_order = [F.desc(c) if descending else F.asc(c) for c in order]
     local = parts.withColumn("_lnext", F.lead(value).over(Window.partitionBy("_pid", key).orderBy(*w_order)))
     first_row = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))

@@ -95,6 +95,10 @@ def latest_per_key(df: DataFrame, key: str = "account_id", order_first: str = "u
     return best.select(*cols)
 
 
+# Source columns that the target needs; long ones such as notes stay out of the deduplication.
+MAPPED_SOURCE = ["email", "country_code", "balance_text", "status", "created_at"]
+
+
 def parse_balance(text: Column) -> Column:
     return F.regexp_replace(text, ",", "").try_cast("decimal(18,2)")
 
@@ -111,19 +115,19 @@ def map_accounts(deduped: DataFrame) -> DataFrame:
         F.lower(strip_ws(F.col("status"))).alias("status"),
         "created_at",
         F.when(F.col("balance_text").isNotNull() & balance.isNull(),
-               F.concat(F.lit("balance_text not a decimal(18,2): "), F.left(F.col("balance_text"), F.lit(50))))
+               F.concat(F.lit("balance_text not a decimal(18,2): "), F.col("balance_text")))
         .alias("_reject_reason"),
     )
 
 
 def accounts_target(src: DataFrame) -> DataFrame:
     """Deduplicated, mapped, unmasked good rows (the source side of every accounts check)."""
-    return map_accounts(latest_per_key(src)).where(F.col("_reject_reason").isNull()).select(*TARGET_COLUMNS)
+    return map_accounts(latest_per_key(src, keep=MAPPED_SOURCE)).where(F.col("_reject_reason").isNull()).select(*TARGET_COLUMNS)
 
 
 def copy_accounts_frame(src: DataFrame, rules: list[masking.MaskRule], encrypt_key_b64: str | None = None) -> DataFrame:
     """Mapped and masked rows with ``_reject_reason``; raises before any write if a rule is unusable."""
-    mapped = map_accounts(latest_per_key(src))
+    mapped = map_accounts(latest_per_key(src, keep=MAPPED_SOURCE))
     return masking.apply_rules(mapped, rules, encrypt_key_b64)
 
 

@@ -10,7 +10,7 @@ from ferry.operators.windows import top_k_per_group
 from ferry.sources.tables import read_declared
 
 SEARCH = {"tenant_id": None, "user_id": None, "status": "success", "action_pattern": "JOB.%",
-          "since": "2025-03-05 00:00:00", "until": None, "limit": 50, "offset": 10}
+          "since": "2025-03-05 00:00:00", "until": None, "limit": 50, "offset": 0}
 REPORT_JOB_ID = 1
 COUNTS_LIMIT = 50
 TIMELINE_CORRELATION = "1"

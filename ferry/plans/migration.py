@@ -40,7 +40,7 @@ def snapshot_for_load(src: DataFrame, range_size: int) -> DataFrame:
     balance = parse_balance(F.col("balance_text"))
     return snap.select(
         KEY, *FIELDS, F.upper("country_code").alias("country_code"), balance.alias("balance"), "created_at",
-        F.when(F.col("balance_text").isNotNull() & balance.isNull(), F.lit("balance_text not a decimal(18,2)")).alias("_reject_reason"),
+        F.when(F.col("balance_text").isNotNull() & balance.isNull(), F.concat(F.lit("balance_text not a decimal(18,2): "), F.col("balance_text"))).alias("_reject_reason"),
         reconcile.chunk_id(F.col(KEY), range_size).alias("_chunk"))
 
 

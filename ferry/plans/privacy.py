@@ -4,9 +4,7 @@ discovery by column name and by the values themselves."""
 
 from __future__ import annotations
 
-import base64
 import os
-import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +27,11 @@ PII_TABLES = ["src_accounts", "tgt_accounts", "payments_src", "audit_trail"]
 
 
 def encryption_key() -> str:
-    """Key from the environment; without one, a fresh random key for this run only."""
+    """Key from the environment; without one the job stops, as nobody could decrypt its result."""
     key = os.environ.get(ENCRYPTION_KEY_ENV)
-    return key if key else base64.b64encode(secrets.token_bytes(32)).decode("ascii")
+    if not key:
+        raise ValueError(f"set {ENCRYPTION_KEY_ENV} to a base64 key of 16, 24 or 32 bytes")
+    return key
 
 
 def mask_hash_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -122,6 +122,9 @@ def reconcile_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     write_table(diff, os.path.join(out, "diff"))
     written = spark.read.parquet(os.path.join(out, "diff"))
     counts = written.groupBy("kind").count()
+    in_source = written.where(F.col("kind").isin("missing", "changed")).count()
+    matched = src.select(F.lit("matched").alias("kind")).groupBy("kind").agg((F.count(F.lit(1)) - in_source).alias("count"))
+    counts = counts.unionByName(matched)
     write_table(counts, os.path.join(out, "counts"))
     return written
 

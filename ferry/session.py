@@ -59,14 +59,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, "ferry-runs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
-
-
-def spread(df):
-    """Spread a narrowly partitioned input over the cluster before CPU-heavy per-row work.
-
-    A table stored as a few large row groups is scanned by a few tasks; an unpivoting profile,
-    a regex scan or JSON parsing over it would then run on a few cores only. Inputs that already
-    have at least one partition per core (any large table) pass through untouched.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

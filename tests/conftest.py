@@ -7,6 +7,8 @@ from ferry.session import build_session
 from tests.compare import duck_connection
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
+# A key made up for the tests.
+os.environ.setdefault("FERRY_ENCRYPTION_KEY", "MDEyMzQ1Njc4OWFiY2RlZjAxMjM0NTY3ODlhYmNkZWY=")
 
 
 @pytest.fixture(scope="session")

@@ -63,3 +63,20 @@ def test_next_in_key_descending_matches_lag(spark):
     got = {(r.k, r.t): r.next_value for r in next_in_key(df, "k", ["t"], "t", descending=True).collect()}
     want = {(r.k, r.t): r.p for r in df.withColumn("p", F.lag("t").over(Window.partitionBy("k").orderBy("t"))).collect()}
     assert got == want
+
+
+def test_ordering_helpers_keep_every_row_of_a_large_table(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ferry.operators.windows import next_in_key, prefix_max_before, running_mean_by_key
+    rows = spark.range(0, 2_000_000, 1, 16).select(
+        (F.col("id") * 7_919 % 2_000_003).alias("t"), (F.col("id") % 3).alias("k"), (F.col("id") % 7).cast("double").alias("v"),
+        F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("wide"))
+    w = Window.partitionBy("k").orderBy("t")
+    want = rows.select("t", F.lead("t").over(w).alias("n"), F.avg("v").over(w).alias("m"))
+    got = next_in_key(rows, "k", ["t"], "t", "next").select("t", "next")
+    got = got.join(running_mean_by_key(rows, "k", ["t"], "v").select("t", "running_mean"), "t")
+    got = got.join(prefix_max_before(rows, "t", "t").select("t", "prefix_max"), "t")
+    same = want.join(got, "t").where(F.col("n").eqNullSafe(F.col("next")) & (F.abs(F.col("m") - F.col("running_mean")) < 1e-9))
+    assert same.where("t = 0 or prefix_max < t").count() == 2_000_000
