@@ -83,8 +83,10 @@ def _shared_hashes(texts: DataFrame, length: int, shards: int) -> DataFrame:
                 rows = group["text"].tolist()
                 for part in chunks(np.array([len(t) for t in rows])):
                     hashes, text, _, _ = _runs(rows[part], length)
-                    once = np.unique(np.rec.fromarrays([hashes, text]))
-                    values, times = np.unique(once["f0"], return_counts=True)
+                    order = np.lexsort((text, hashes))
+                    hashes, text = hashes[order], text[order]
+                    once = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])])[:len(hashes)]
+                    values, times = np.unique(hashes[once], return_counts=True)
                     shard, value = _short(values, shards)
                     value = value << np.uint64(1) | (times > 1).astype(np.uint64)
                     yield pd.DataFrame([(s, block, _pack(value[i])) for s, i in _by_shard(shard)], columns=["shard", "block", "hashes"])
