@@ -32,7 +32,9 @@ class ChatTemplate:
         return (self.start, self.middle, self.end, *self.reserved)
 
     def _inside(self, run: str, more: str = "") -> str:
-        return "|".join(f"(?<={re.escape(c[0])}){run}(?={more}{re.escape(c[1:])})" for c in self.controls)
+        firsts = "".join(re.escape(c) for c in sorted({c[0] for c in self.controls}))
+        each = "|".join(f"(?<={re.escape(c[0])}){run}(?={more}{re.escape(c[1:])})" for c in self.controls)
+        return f"(?<=[{firsts}])(?:{each})"
 
     def escape(self, text: Column) -> Column:
         r"""Put a backslash behind the first character of each control string: ``<\s>``.
@@ -86,20 +88,21 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     loss_chars and loss_sha256 (all text under the masks, in order) and formatted_chars.
     """
     trained = template.unescape(F.expr("substring(text, loss_start + 1, loss_end - loss_start)"))
-    plain = F.replace(F.replace(F.replace(F.col("text"), F.lit(template.start), F.lit("")),
+    # The longest example holds every turn; only that one is taken apart.
+    plain = F.replace(F.replace(F.replace(F.col("whole"), F.lit(template.start), F.lit("")),
                                 F.lit(template.middle), F.lit("\n")), F.lit(template.end), F.lit("\n"))
-    marks = F.char_length("text") - F.char_length(F.replace(F.col("text"), F.lit(template.end), F.lit("")))
+    marks = F.char_length("whole") - F.char_length(F.replace(F.col("whole"), F.lit(template.end), F.lit("")))
     return (
         examples.groupBy("conv_id")
         .agg(
-            F.max_by(F.struct((marks / len(template.end)).cast("long").alias("n"), template.unescape(plain).alias("turns")),
-                     F.col("n_turns")).alias("whole"),
+            F.max_by("text", "n_turns").alias("whole"),
             F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(F.col("example"), trained.alias("part")))),
                                      lambda x: x["part"]), "").alias("loss"),
             F.sum(F.char_length("text")).cast("long").alias("formatted_chars"),
         )
         .select(
-            "conv_id", F.col("whole.n").alias("n_turns"), F.sha2("whole.turns", 256).alias("turns_sha256"),
+            "conv_id", (marks / len(template.end)).cast("long").alias("n_turns"),
+            F.sha2(template.unescape(plain), 256).alias("turns_sha256"),
             F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
             "formatted_chars",
         )
