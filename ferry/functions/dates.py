@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted date formats, tried in this order (so 03/04/1990 reads day-first):
-# %Y-%m-%d, %d/%m/%Y, %m/%d/%Y, %Y%m%d — as Spark datetime patterns.
-DATE_FORMATS = ["yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "yyyyMMdd"]
+# %Y-%m-%d, %d/%m/%Y, %m/%d/%Y, %Y%m%d — as Spark datetime patterns (one or two digits for day and month).
+DATE_FORMATS = ["yyyy-M-d", "d/M/yyyy", "M/d/yyyy", "yyyyMMdd"]
 
 
 def parse_date_multi(text: Column, formats: list[str] | None = None) -> Column:

@@ -16,13 +16,21 @@ def is_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
+def field_path(name: Column) -> Column:
+    """Path of a top-level field; names with a dot or bracket are quoted."""
+    plain = ~name.rlike(r"[.\[]")
+    return (F.when(plain, F.concat(F.lit("$."), name))
+            .when(~name.contains("'"), F.concat(F.lit("$['"), name, F.lit("']")))
+            .otherwise(F.concat(F.lit('$["'), name, F.lit('"]'))))
+
+
 def field(v: Column, name: str, spark_type: str = "string") -> Column:
-    return F.try_variant_get(v, f"$.{name}", spark_type)
+    return F.try_variant_get(v, field_path(F.lit(name)), spark_type)
 
 
 def field_type(v: Column, name: str) -> Column:
     """Spark's name of the JSON value type of a field (BIGINT, DECIMAL(p,s), DOUBLE, STRING, ...)."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+    return F.schema_of_variant(field(v, name, "variant"))
 
 
 def json_kind(type_name: Column) -> Column:

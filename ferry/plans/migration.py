@@ -65,9 +65,17 @@ def load_in_ranges(spark: SparkSession, snapshot: DataFrame, work: str, stop_aft
                                               "_k", cols, 1).withColumnRenamed("chunk_id", "_chunk")
     write_table(check.select("_chunk", "source_rows", "target_rows", "source_checksum", "target_checksum", "passed"),
                 manifest_path, mode="append")
+    require_passed(read_written(spark, manifest_path, MANIFEST_SCHEMA).join(todo, "_chunk", "left_semi"))
     return stop_after_ranges is None or n_todo < stop_after_ranges
 
 
+def require_passed(manifest: DataFrame) -> None:
+    """Stop the run if a range was never verified with equal counts and checksums."""
+    failed = manifest.groupBy("_chunk").agg(F.bool_or("passed").alias("passed")).where(~F.col("passed"))
+    if not failed.isEmpty():
+        raise RuntimeError(f"ranges differ from the source after the load, among them {failed.first()['_chunk']}")
+
+
 def replay(spark: SparkSession, loaded: DataFrame, log: DataFrame, work: str) -> DataFrame:
     """Merge the change log into the loaded rows as the next state version (idempotent)."""
     table = VersionedTable(spark, os.path.join(work, "state"))

@@ -17,7 +17,6 @@ from ferry.sources.tables import read_declared
 
 CARD_RULE = [MaskRule("card_number", "partial", {"keep_start": 0, "keep_end": 4, "mask_char": "X"})]
 COLUMNS = ["payment_id", "account_id", "amount", "currency", "paid_at", "method", "card_number", "memo", "status"]
-CHECK_COLUMNS = ["payment_id", "account_id", "amount", "currency", "paid_at", "method", "card_number", "status"]
 RANGE_SIZE = 100_000
 
 
@@ -46,7 +45,7 @@ def copy_payments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     target = spark.read.parquet(os.path.join(out, "target"))
     write_table(broken_references(mapped, accounts), os.path.join(out, "fk_report"))
     write_table(masking.masking_log(mapped, CARD_RULE), os.path.join(out, "masking_log"))
-    checks = reconcile.compare_chunk_checksums(masked, target, "payment_id", CHECK_COLUMNS, RANGE_SIZE)
+    checks = reconcile.compare_chunk_checksums(masked, target, "payment_id", COLUMNS, RANGE_SIZE)
     write_table(checks.withColumn("table_name", F.lit("payments")), os.path.join(out, "manifest"))
     return target
 

@@ -12,6 +12,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 OUTCOME_COLUMN = "_outcome"
 
@@ -31,7 +32,7 @@ def write_split(df: DataFrame, reject_flag, path: str) -> tuple[str, str]:
     return os.path.join(path, f"{OUTCOME_COLUMN}=good"), os.path.join(path, f"{OUTCOME_COLUMN}=reject")
 
 
-def read_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """Read a written folder; a folder that was never created (no rows) reads as empty with ``schema``."""
     try:
         return spark.read.parquet(path)

@@ -33,6 +33,13 @@ def test_copy_manifest_passes(spark, sf_dir):
     assert q and all(r._reject_reason for r in q)
 
 
+def test_failed_range_stops_the_migration(spark):
+    rows = [(1, False), (1, True), (2, True)]
+    migration.require_passed(spark.createDataFrame(rows, "_chunk bigint, passed boolean"))
+    with pytest.raises(RuntimeError, match="among them 3"):
+        migration.require_passed(spark.createDataFrame([*rows, (3, False)], "_chunk bigint, passed boolean"))
+
+
 def test_migration_resumes_to_the_same_table(spark, sf_dir):
     src = accounts.read_src_accounts(spark, sf_dir)
     log = spark.read.parquet(os.path.join(sf_dir, "change_log.parquet"))

@@ -84,3 +84,28 @@ def test_records_per_file_is_clamped():
     assert records_per_file(10) == 500_000
     assert records_per_file(10_000_000) == 100
     assert records_per_file(1000) == 32 * 1024 * 1024 // 1000
+
+
+def test_json_keys_with_dots_and_brackets(spark):
+    from ferry.sources import landing
+    # Made-up objects for the test.
+    rows = [(1, '{"a.b": "x", "a[0": 1, "it\'s.": true}'), (2, '{"a.b": "y"}')]
+    df = spark.createDataFrame(rows, "record_id bigint, payload string")
+    types = {r.field: r.inferred_type for r in landing.infer_fields(df).collect()}
+    assert types == {"a.b": "string", "a[0": "bigint", "it's.": "boolean"}
+    assert [tuple(r) for r in landing.union_evolved(df, ["record_id"]).orderBy("record_id").collect()] == [(1, "x", 1, True), (2, "y", None, None)]
+
+
+def test_decimal_fields_and_empty_input(spark):
+    from ferry.sources import landing, messages
+    df = spark.createDataFrame([('{"n": 1.25}',)], "value string")
+    assert str(messages.decode_messages(df, "n decimal(18,2), m string").first().n) == "1.25"
+    none = spark.createDataFrame([], "file_name string, line_no bigint, payload string")
+    assert jobs._land(spark, landing.parse_csv_lines(none), "empty_landing").count() == 0
+
+
+def test_one_digit_dates(spark):
+    from ferry.functions.dates import reformat_date_text
+    texts = ["3/4/1990", "1990-3-4", "12/31/1990", "19900304", "90-3"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(reformat_date_text(jobs.F.col("t"))).collect()
+    assert [r[0] for r in got] == ["1990-04-03", "1990-03-04", "1990-12-31", "1990-03-04", "90-3"]
