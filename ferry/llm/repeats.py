@@ -22,7 +22,7 @@ from ferry.llm.tables import written
 from ferry.llm.words import chunks, span_hashes
 
 GRAM = 25
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 2_000_000
 BROADCAST_DOCUMENTS = 1_000_000
 NO_ID = np.iinfo(np.int64).max
 SEGMENT = np.dtype([("id", "<i8"), ("row", "<i4"), ("start", "<i4"), ("size", "<i4")])
