@@ -93,9 +93,11 @@ def _shared_hashes(texts: DataFrame, length: int, shards: int) -> DataFrame:
 
     def shared(group: pd.DataFrame) -> pd.DataFrame:
         parts = [_unpack(h) for h in group["hashes"]]
-        values, times = np.unique(np.concatenate(parts) >> np.uint64(1), return_counts=True)
-        often = values[times > 1]
-        kept = [_pack(v[(v & np.uint64(1) == 1) | np.isin(v >> np.uint64(1), often)] >> np.uint64(1)) for v in parts]
+        marked = np.concatenate(parts)
+        _, number, times = np.unique(marked >> np.uint64(1), return_inverse=True, return_counts=True)
+        keep = (marked & np.uint64(1) == 1) | (times > 1)[number]
+        ends = np.cumsum([len(v) for v in parts])
+        kept = [_pack((v >> np.uint64(1))[k]) for v, k in zip(parts, np.split(keep, ends[:-1]))]
         return pd.DataFrame({"block": group["block"], "shard": group["shard"], "hashes": kept})
 
     found = texts.select("block", "text").mapInPandas(list_hashes, "shard long, block long, hashes binary")
