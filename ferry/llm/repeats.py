@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -104,6 +105,18 @@ def _shared_hashes(texts: DataFrame, length: int, shards: int) -> DataFrame:
     return found.groupBy("shard").applyInPandas(shared, "block long, shard long, hashes binary").where(F.length("hashes") > 0)
 
 
+def _later_copies(ids: np.ndarray, contents: list[bytes]) -> np.ndarray:
+    """Whether an equal content stands in a document with a smaller id."""
+    same = pd.factorize(np.array(contents, object))[0]
+    least = np.full(same.max() + 1, NO_ID)
+    np.minimum.at(least, same, ids)
+    return ids > least[same]
+
+
+def _whole(segments: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays([segments["row"], segments["start"], segments["start"] + segments["size"]], dtype=SPAN)
+
+
 def _cut(length: int, shards: int):
     """Function of a block's texts and shared hashes that returns its segments, by shard.
 
@@ -126,13 +139,8 @@ def _cut(length: int, shards: int):
         out = []
         if contents:
             segments, shard = np.concatenate(parts), np.concatenate(of_shard)
-            same = pd.factorize(np.array(contents, object))[0]
-            least = np.full(same.max() + 1, NO_ID)
-            np.minimum.at(least, same, segments["id"])
-            later = segments["id"] > least[same]
-            done = segments[later]
-            spans = np.rec.fromarrays([done["row"], done["start"], done["start"] + done["size"]], dtype=SPAN)
-            out = [(-1 - int(texts["block"].iloc[0]), int(texts["block"].iloc[0]), spans.tobytes(), b"")]
+            later = _later_copies(segments["id"], contents)
+            out = [(-1 - int(texts["block"].iloc[0]), int(texts["block"].iloc[0]), _whole(segments[later]).tobytes(), b"")]
             stay = np.flatnonzero(~later)
             for s, i in _by_shard(shard[stay]):
                 out.append((s, int(texts["block"].iloc[0]), segments[stay[i]].tobytes(), b"".join(contents[k] for k in stay[i])))
@@ -142,13 +150,21 @@ def _cut(length: int, shards: int):
 
 
 def _compare(length: int):
-    """Function of a shard's segments that returns, per block, the spans that repeat an earlier document."""
+    """Function of a shard's segments that returns, per block, the spans that repeat an earlier document.
+
+    Of equal segments only those of the smallest document are sorted; the others repeat it as a whole.
+    """
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         if group["shard"].iloc[0] < 0:
             return group[["block", "places"]].rename(columns={"places": "spans"})
         places = [np.frombuffer(p, SEGMENT) for p in group["places"]]
         segments, block = np.concatenate(places), np.repeat(np.arange(len(places)), [len(p) for p in places])
-        text = np.frombuffer(b"".join(group["content"]), np.uint8)
+        joined, ends = b"".join(group["content"]), np.cumsum(segments["size"], dtype=np.int64)
+        contents = [joined[a:b] for a, b in zip((ends - segments["size"]).tolist(), ends.tolist())]
+        later = _later_copies(segments["id"], contents)
+        copies, copy_block = _whole(segments[later]), block[later]
+        segments, block = segments[~later], block[~later]
+        text = np.frombuffer(b"".join(compress(contents, ~later)), np.uint8)
         owner = np.repeat(np.arange(len(segments)), segments["size"])
         begins = np.cumsum(segments["size"], dtype=np.int64) - segments["size"]
         offset = np.arange(len(text)) - begins[owner]
@@ -166,8 +182,10 @@ def _compare(length: int):
         of = owner[first]
         base = segments["start"][of]
         spans = np.rec.fromarrays([segments["row"][of], base + offset[first], base + offset[last] + length], dtype=SPAN)
-        cuts = np.searchsorted(block[of], np.arange(len(places) + 1))
-        return pd.DataFrame({"block": group["block"], "spans": [spans[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]})
+        spans, block = np.concatenate([copies, spans]), np.concatenate([copy_block, block[of]])
+        order = np.argsort(block, kind="stable")
+        cuts = np.searchsorted(block[order], np.arange(len(places) + 1))
+        return pd.DataFrame({"block": group["block"], "spans": [spans[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]})
 
     return compare
 
