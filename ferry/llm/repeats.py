@@ -14,6 +14,7 @@ from itertools import compress
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +69,16 @@ def _unpack(data: bytes) -> np.ndarray:
     return wide.reshape(-1).view("<u8")
 
 
+def _squeeze(segments: np.ndarray) -> bytes:
+    """Segments with all their first bytes, then all second ones and so on, which compresses well."""
+    return zstandard.compress(segments.view(np.uint8).reshape(len(segments), -1).T.tobytes(), 1)
+
+
+def _expand(data: bytes) -> np.ndarray:
+    columns = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(SEGMENT.itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(SEGMENT).ravel()
+
+
 def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(shard, kind="stable")
     cuts = np.flatnonzero(np.diff(shard[order])) + 1
@@ -143,7 +154,7 @@ def _cut(length: int, shards: int):
             out = [(-1 - int(texts["block"].iloc[0]), int(texts["block"].iloc[0]), _whole(segments[later]).tobytes(), b"")]
             stay = np.flatnonzero(~later)
             for s, i in _by_shard(shard[stay]):
-                out.append((s, int(texts["block"].iloc[0]), segments[stay[i]].tobytes(), b"".join(contents[k] for k in stay[i])))
+                out.append((s, int(texts["block"].iloc[0]), _squeeze(segments[stay[i]]), zstandard.compress(b"".join(contents[k] for k in stay[i]), 1)))
         return pd.DataFrame(out, columns=["shard", "block", "places", "content"])
 
     return cut
@@ -157,9 +168,9 @@ def _compare(length: int):
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         if group["shard"].iloc[0] < 0:
             return group[["block", "places"]].rename(columns={"places": "spans"})
-        places = [np.frombuffer(p, SEGMENT) for p in group["places"]]
+        places = [_expand(p) for p in group["places"]]
         segments, block = np.concatenate(places), np.repeat(np.arange(len(places)), [len(p) for p in places])
-        joined, ends = b"".join(group["content"]), np.cumsum(segments["size"], dtype=np.int64)
+        joined, ends = b"".join(zstandard.decompress(c) for c in group["content"]), np.cumsum(segments["size"], dtype=np.int64)
         contents = [joined[a:b] for a, b in zip((ends - segments["size"]).tolist(), ends.tolist())]
         later = _later_copies(segments["id"], contents)
         copies, copy_block = _whole(segments[later]), block[later]
