@@ -35,6 +35,21 @@ def test_cycles_brute_force(spark):
     assert got == {1: (3, 1), 2: (3, 1), 3: (3, 1), 7: (1, 7), 5: (1, 5)}
 
 
+def test_one_long_cycle(spark):
+    # Made-up referral graph: 100,000 accounts in one ring, and a chain of 3,000 others that leads into it.
+    ring, chain = 100_000, 3_000
+    edges = spark.range(ring).selectExpr("id AS src", f"(id + 1) % {ring} AS dst").union(
+        spark.range(ring, ring + chain).selectExpr("id AS src", f"CASE WHEN id = {ring} THEN 5 ELSE id - 1 END AS dst"))
+    found = graph.cycle_members(edges)
+    assert found.groupBy("cycle_length", "cycle_min_id").count().collect() == [(ring, 0, ring)]
+    assert found.where(f"node >= {ring}").isEmpty()
+
+
+def test_long_chain_without_a_cycle(spark):
+    edges = spark.range(1, 5_000).selectExpr("id AS src", "id - 1 AS dst")
+    assert graph.cycle_members(edges).isEmpty()
+
+
 def test_composite_key_whole_versus_per_column(spark):
     from ferry.operators.quality import TableSpec, scan_table
     # Made-up order lines: (1,1) and (1,2) are distinct keys, though order_id repeats.
