@@ -143,32 +143,9 @@ def with_rejects(df: DataFrame, conversions: dict[str, tuple[str, Column]], keep
     return df.select(*cols, errors.alias("errors"))
 
 
-def split_table(df: DataFrame, targets: dict[str, list[ColumnMap]], distinct: bool = True) -> DataFrame:
-    """1 -> N: one projection per target over the same scan, unioned and tagged by ``target_table``.
-
-    Each target keeps its own columns; the others are null. Writing the result partitioned by
-    ``target_table`` lands every target table in one job.
-    """
-    all_cols: list[str] = []
-    typed = {}
-    parts = {}
-    for name, maps in targets.items():
-        part = apply_mapping(df, maps)
-        if distinct:
-            part = part.distinct()
-        parts[name] = part
-        for f in part.schema.fields:
-            if f.name not in typed:
-                typed[f.name] = f.dataType
-                all_cols.append(f.name)
-    out = None
-    for name, part in parts.items():
-        sel = [F.lit(name).alias("target_table")] + [
-            (F.col(c) if c in part.columns else F.lit(None).cast(typed[c])).alias(c) for c in all_cols
-        ]
-        p = part.select(*sel)
-        out = p if out is None else out.unionByName(p)
-    return out
+def split_table(df: DataFrame, targets: dict[str, list[ColumnMap]]) -> dict[str, DataFrame]:
+    """1 -> N: the distinct rows of each target table, which holds its mapped columns only."""
+    return {name: apply_mapping(df, maps).distinct() for name, maps in targets.items()}
 
 
 def merge_tables(tables: dict[str, DataFrame], joins: list[tuple[str, str | list[str] | Column, str]],

@@ -4,6 +4,7 @@ text, lookups, cast rules, reject splitting, split and merge copies, and the pre
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,12 +123,14 @@ SPLIT_TARGETS = {
 
 
 def copy_split_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both target tables written in one partitioned write, then read back together."""
-    src = read_table(spark, base_dir, "src_accounts")
-    both = mapping.split_table(src, SPLIT_TARGETS)
-    path = os.path.join(new_work_dir(spark, "copy_split_accounts"), "targets")
-    write_table(both, path, partition_by=["target_table"])
-    return spark.read.parquet(path).select("target_table", "account_id", "email", "phone", "gender", "country_code")
+    """Each target table written with its own columns, then all read back together."""
+    out = new_work_dir(spark, "copy_split_accounts")
+    written = []
+    for name, rows in mapping.split_table(read_table(spark, base_dir, "src_accounts"), SPLIT_TARGETS).items():
+        path = write_table(rows, os.path.join(out, name))
+        written.append(spark.read.schema(rows.schema).parquet(path).withColumn("target_table", F.lit(name)))
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), written)
+    return both.select("target_table", "account_id", "email", "phone", "gender", "country_code")
 
 
 def copy_merge_payments_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
