@@ -2,15 +2,18 @@
 
 Texts become templates: numbers, names inside a sentence and units of measure turn into typed
 placeholders. Windows of template words are hash-joined between benchmark and documents. A question
-counts as found where most of its windows occur close together and the exchanged values are
-consistent: each value of the question stands for one value in the document throughout.
+counts as found where most of its windows occur close together and
+the exchanged values are consistent: where question and document are laid side by side, each value of the
+question stands for one value in the document throughout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferry.llm.tables import written
+
 # Units of measure that count as a slot, in lower case.
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "mile", "miles", "mg", "g", "kg", "lb", "pounds",
          "ml", "l", "litres", "liters", "gallons", "seconds", "minutes", "hours", "days", "weeks", "months", "years",
@@ -20,11 +23,11 @@ BROADCAST_WINDOWS = 500_000  # benchmark windows up to this number are sent to a
 
 
 def template_windows(docs: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
-    """One row per window of ``words`` template words: id, pos, window (hash), slots.
+    """Windows of ``words`` words: id, pos, window (hash), template, verbatim, slots.
 
-    ``slots`` has the hash of the value at each slot and 0 at plain words; it is null where the whole text
-    has no slot. Windows with more slots than plain words say too little and are left out. Texts with fewer
-    words, null texts included, have no window.
+    ``slots`` has the hash of
+    the value at each slot and 0 at plain words; it is null without slots. Templates with more slots than plain
+    words say too little and are left out. Texts with fewer words, null texts included, have no window.
     """
     marked = F.regexp_replace(F.col(text_column), r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}\p{Ll}+", f"{NAME_MARK}$0")
     tokens = F.split(F.trim(F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}{NAME_MARK}]+", " ")), " ")
@@ -33,61 +36,100 @@ def template_windows(docs: DataFrame, id_column: str, text_column: str, words: i
         return (F.when(word < ":", F.when(word.startswith(NAME_MARK), F.lit("\u0002name")).otherwise(F.lit("\u0002number")))
                 .when(word.isin(*UNITS), F.lit("\u0002unit")))
 
-    slot = F.transform("tokens", lambda w: F.when(kind(w).isNotNull(), F.xxhash64(w)).otherwise(F.lit(0).cast("long")))
+    value = F.transform("tokens", lambda w: F.xxhash64(F.when(w.startswith(NAME_MARK), F.substring(w, 2, 1_000_000)).otherwise(w)))
     plain = F.transform("tokens", lambda w: F.xxhash64(F.coalesce(kind(w), w)))
     n = F.size("plain") - words + 1
 
     def window(i: Column) -> Column:
-        parts = [F.get("plain", i + k) for k in range(words)]
-        return F.struct(i.alias("pos"), F.xxhash64(*parts).alias("window"),
-                        F.when(F.col("any_slot"), F.slice("slot", i + 1, words)).alias("slots"))
+        template, verbatim = (F.xxhash64(*[F.get(c, i + k) for k in range(words)]) for c in ("plain", "value"))
+        return F.struct(i.alias("pos"), template.alias("template"), verbatim.alias("verbatim"), F.slice("slot", i + 1, words).alias("slots"))
+
+    def row(window: str, template: bool, verbatim: bool) -> Column:
+        return F.struct(F.col(window).alias("window"), F.lit(template).alias("template"), F.lit(verbatim).alias("verbatim"))
 
     found = F.transform(F.when(n > 0, F.sequence(F.lit(0), n - 1)), window)
-    few = F.coalesce(F.size(F.filter("slots", lambda v: v != 0)), F.lit(0)) * 2 <= words
+    few = F.size(F.filter("slots", lambda v: v != 0)) * 2 <= words
+    kinds = (F.when(F.col("template") == F.col("verbatim"), F.array(row("template", True, True)))
+             .when(few, F.array(row("template", True, False))))
     return (
         docs.select(F.col(id_column).alias("id"), tokens.alias("tokens"))
-        .select("id", slot.alias("slot"), plain.alias("plain"))
-        .withColumn("any_slot", F.exists("slot", lambda v: v != 0))
+        .select("id", value.alias("value"), plain.alias("plain"))
+        .withColumn("slot", F.zip_with("value", "plain", lambda v, p: F.when(v == p, F.lit(0).cast("long")).otherwise(v)))
         .select("id", F.explode(found).alias("w"))
-        .select("id", "w.pos", "w.window", "w.slots")
-        .where(F.col("slots").isNull() | few)
+        .select("id", "w.*")
+        .select("id", "pos", F.when(F.col("template") != F.col("verbatim"), F.col("slots")).alias("slots"), F.explode(kinds).alias("k"))
+        .select("id", "pos", "k.window", "k.template", "k.verbatim", "slots")
     )
 
 
+def _sentence_starts(benchmark: DataFrame) -> DataFrame:
+    """Hashes of each item's words that are capitalised, but never inside a sentence: item_id, starts."""
+    word = r"(\p{Lu}\p{Ll}[\p{L}\p{N}]*)"
+    capitalised = F.regexp_extract_all("text", F.lit(rf"(?<![\p{{L}}\p{{N}}]){word}"), F.lit(1))
+    names = F.regexp_extract_all("text", F.lit(rf"(?<=[\p{{Ll}}\p{{N}},;:])[\s\p{{Z}}]+{word}"), F.lit(1))
+    return benchmark.groupBy("item_id").agg(F.array_distinct(F.flatten(F.collect_list(
+        F.transform(F.array_except(capitalised, names), lambda w: F.xxhash64(F.lower(w)))))).alias("starts"))
+
+
+def _value_pairs(found: DataFrame, words: int) -> DataFrame:
+    """Per stretch its share and ``pairs``: each value (a) of an item with what stands for it in the document (b).
+
+    Phrases may repeat in an item. A place in the item therefore goes with the one in the document that fits the
+    stretch's most frequent shift best, and the other way round; places off by more than a window tell nothing.
+    """
+    stretch = ["doc_id", "item_id", "stretch"]
+    places = found.select(*stretch, "share", "shift", F.explode("places").alias("p")).select(*stretch, "share", "shift", "p.item_pos", "p.pos", "p.pairs")
+    places = places.withColumn("off", F.abs(F.col("pos") - F.col("item_pos") - F.col("shift"))).where(F.col("off") <= words)
+    for one, other in (("item_pos", "pos"), ("pos", "item_pos")):
+        fit = F.struct("off", other)
+        places = places.withColumn(f"best_{other}", F.min(fit).over(Window.partitionBy(*stretch, one)) == fit)
+    return places.where("best_pos and best_item_pos").groupBy(*stretch, "share").agg(F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, share, exchanged.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A row says that at least ``share`` of the
-    item's windows occur in the document within one stretch as long as the item, with consistent slots;
-    ``exchanged`` is the number of slot values that differ from the item's. Items with fewer than ``words``
-    words are too short to tell and never found; repeated items and documents count once per id.
+    item's windows occur in the document within one stretch as long as the item,
+    with consistent slots; ``exchanged`` is the number of slot values that differ from the item's. Words that
+    only start sentences in the item need not be consistent. Items with fewer than ``words`` words are too short
+    to tell and never found; repeated items and documents count once per id.
     """
     items = template_windows(benchmark, "item_id", "text", words).select(
-        F.col("id").alias("item_id"), F.col("pos").alias("item_pos"), "window", F.col("slots").alias("item_slots"))
-    items = items.dropDuplicates(["item_id", "item_pos", "window"]).withColumn("item_slots", F.coalesce("item_slots", F.array()))
-    lengths = items.groupBy("item_id").agg(F.countDistinct("window").alias("item_windows"), (F.max("item_pos") + words).alias("length"))
+        F.col("id").alias("item_id"), F.col("pos").alias("item_pos"), "window", "template", "verbatim", F.coalesce("slots", F.array()).alias("item_slots"))
+    items = items.dropDuplicates(["item_id", "item_pos", "window"])
+    lengths = items.groupBy("item_id").agg(
+        F.size(F.collect_set(F.when(F.col("template"), F.col("window")))).alias("templates"),
+        F.size(F.collect_set(F.when(F.col("verbatim"), F.col("window")))).alias("verbatims"), (F.max("item_pos") + words).alias("length"))
     items = items.join(lengths, "item_id")
     if items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    pairs = F.filter(
-        F.zip_with("item_slots", F.coalesce("slots", F.array()), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
-        lambda p: p["a"] != 0)
+    other = F.when(F.col("verbatim"), F.col("item_slots")).otherwise(F.col("slots"))
+    pairs = F.filter(F.zip_with("item_slots", other, lambda a, b: F.struct(a.alias("a"), b.alias("b"))), lambda p: p["a"] != 0)
     shift = F.col("pos") - F.col("item_pos")
     stretch = F.array(F.floor(shift / F.col("length")) * 2, F.floor((shift + F.floor(F.col("length") / 2)) / F.col("length")) * 2 + 1)
     hits = (
-        template_windows(docs, "doc_id", "text", words).join(items, "window")
-        .select(F.col("id").alias("doc_id"), "item_id", "item_windows", "window", pairs.alias("pairs"), F.explode(stretch).alias("stretch"))
+        template_windows(docs, "doc_id", "text", words).drop("template", "verbatim").join(items, "window")
+        .select(F.col("id").alias("doc_id"), "item_id", "templates", "verbatims", shift.alias("shift"), F.explode(stretch).alias("stretch"),
+                F.struct("item_pos", "pos", "window", "template", "verbatim", pairs.alias("pairs")).alias("place"))
     )
+
+    def part(kind: str, of: str) -> Column:
+        return F.size(F.array_distinct(F.transform(F.filter("places", lambda p: p[kind]), lambda p: p["window"]))) / F.nullif(F.col(of), F.lit(0))
+
     found = (
         hits.groupBy("doc_id", "item_id", "stretch")
-        .agg(F.countDistinct("window").alias("n"), F.first("item_windows").alias("of"),
-             F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-        .where(F.col("n") >= share * F.col("of"))
-        .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"]))))
+        .agg(F.first("templates").alias("templates"), F.first("verbatims").alias("verbatims"),
+             F.mode("shift", True).alias("shift"), F.collect_set("place").alias("places"))
+        .withColumn("share", part("template", "templates"))
+        .where(F.col("share") >= share)
     )
+    found = _value_pairs(written(found, "leaks"), words).join(_sentence_starts(benchmark), "item_id")
+    sure = F.array_except(F.transform("pairs", lambda p: p["a"]), "starts")
+    found = found.where(F.size(F.filter("pairs", lambda p: ~F.array_contains("starts", p["a"]))) == F.size(sure))
     return found.groupBy("doc_id", "item_id").agg(
-        F.max(F.col("n") / F.col("of")).alias("share"),
-        F.min(F.size(F.filter("pairs", lambda p: p["a"] != p["b"]))).cast("long").alias("exchanged"))
+        F.max("share").alias("share"),
+        F.min(F.size(F.array_distinct(F.transform(F.filter("pairs", lambda p: p["a"] != p["b"]), lambda p: p["a"])))).cast("long").alias("exchanged"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: float = 0.8) -> DataFrame:

@@ -82,6 +82,15 @@ def test_leaks_with_exchanged_values(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_repeated_phrases(spark):
+    # Made-up questions that repeat a phrase with other values.
+    item = "It takes 4 hours to paint a fence and 7 hours to paint a wall. How long does it take to paint both of them?"
+    texts = [item, f"So. {item} Well.", item.replace("4", "5").replace("7", "9"), item.replace("fence", "shed")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.exchanged for r in find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"), share=0.7).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 0}
+
+
 def test_documents_run_across_token_files(spark, tmp_path):
     lengths = [3, 0, 11, 1, 0, 25, 2]
     stream = np.concatenate([np.r_[np.full(n, 9), 2] for n in lengths] + [np.full(4, 9)]).astype("<u2")
