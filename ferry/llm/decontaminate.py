@@ -1,8 +1,8 @@
 """Finding benchmark questions in documents, also when numbers, names or units were exchanged.
 
-Texts become templates: numbers, names inside a sentence and units of measure turn into typed
-placeholders. Windows of template words are hash-joined between benchmark and documents. A question
-counts as found where most of its windows occur close together and
+Texts become templates: numbers, capitalised words and units of measure turn into typed placeholders.
+Windows of template words, and of the words as they are in lower case, are hash-joined between benchmark
+and documents. A question counts as found where most of its windows of either kind occur close together and
 the exchanged values are consistent: where question and document are laid side by side, each value of the
 question stands for one value in the document throughout.
 """
@@ -22,14 +22,15 @@ NAME_MARK = "\u0002"
 BROADCAST_WINDOWS = 500_000  # benchmark windows up to this number are sent to all executors (some 30 MB)
 
 
-def template_windows(docs: DataFrame, id_column: str, text_column: str, words: int) -> DataFrame:
+def template_windows(docs: DataFrame, id_column: str, text_column: str, words: int, telling: bool = False) -> DataFrame:
     """Windows of ``words`` words: id, pos, window (hash), template, verbatim, slots.
 
-    ``slots`` has the hash of
-    the value at each slot and 0 at plain words; it is null without slots. Templates with more slots than plain
-    words say too little and are left out. Texts with fewer words, null texts included, have no window.
+    A window has a row for its template and one for its lower-case words; without slots both are the same row.
+    Any capitalised word counts as a name, as the start of a sentence does not tell. ``slots`` has the hash of
+    the value at each slot and 0 at plain words; it is null without slots. With ``telling``, templates
+    with more slots than plain words are left out, as they say too little. Texts with fewer words, null texts included, have no window.
     """
-    marked = F.regexp_replace(F.col(text_column), r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}\p{Ll}+", f"{NAME_MARK}$0")
+    marked = F.regexp_replace(F.col(text_column), r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}", f"{NAME_MARK}$0")
     tokens = F.split(F.trim(F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}{NAME_MARK}]+", " ")), " ")
 
     def kind(word: Column) -> Column:
@@ -48,9 +49,10 @@ def template_windows(docs: DataFrame, id_column: str, text_column: str, words: i
         return F.struct(F.col(window).alias("window"), F.lit(template).alias("template"), F.lit(verbatim).alias("verbatim"))
 
     found = F.transform(F.when(n > 0, F.sequence(F.lit(0), n - 1)), window)
-    few = F.size(F.filter("slots", lambda v: v != 0)) * 2 <= words
+    few = F.size(F.filter("slots", lambda v: v != 0)) * 2 <= words if telling else F.lit(True)
     kinds = (F.when(F.col("template") == F.col("verbatim"), F.array(row("template", True, True)))
-             .when(few, F.array(row("template", True, False))))
+             .when(few, F.array(row("template", True, False), row("verbatim", False, True)))
+             .otherwise(F.array(row("verbatim", False, True))))
     return (
         docs.select(F.col(id_column).alias("id"), tokens.alias("tokens"))
         .select("id", value.alias("value"), plain.alias("plain"))
@@ -90,12 +92,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: flo
     """Documents that hold a benchmark item: doc_id, item_id, share, exchanged.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A row says that at least ``share`` of the
-    item's windows occur in the document within one stretch as long as the item,
+    item's windows, as templates or in lower case, occur in the document within one stretch as long as the item,
     with consistent slots; ``exchanged`` is the number of slot values that differ from the item's. Words that
     only start sentences in the item need not be consistent. Items with fewer than ``words`` words are too short
     to tell and never found; repeated items and documents count once per id.
     """
-    items = template_windows(benchmark, "item_id", "text", words).select(
+    items = template_windows(benchmark, "item_id", "text", words, telling=True).select(
         F.col("id").alias("item_id"), F.col("pos").alias("item_pos"), "window", "template", "verbatim", F.coalesce("slots", F.array()).alias("item_slots"))
     items = items.dropDuplicates(["item_id", "item_pos", "window"])
     lengths = items.groupBy("item_id").agg(
@@ -121,7 +123,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: flo
         hits.groupBy("doc_id", "item_id", "stretch")
         .agg(F.first("templates").alias("templates"), F.first("verbatims").alias("verbatims"),
              F.mode("shift", True).alias("shift"), F.collect_set("place").alias("places"))
-        .withColumn("share", part("template", "templates"))
+        .withColumn("share", F.greatest(part("template", "templates"), part("verbatim", "verbatims")))
         .where(F.col("share") >= share)
     )
     found = _value_pairs(written(found, "leaks"), words).join(_sentence_starts(benchmark), "item_id")

@@ -91,6 +91,15 @@ def test_leaks_with_repeated_phrases(spark):
     assert found == {0: 0, 1: 0, 2: 2, 3: 0}
 
 
+def test_leaks_with_names_at_any_place(spark):
+    # A made-up question with names at the start of sentences.
+    item = "Tom has 12 red apples in a basket. Tom gives some of them to his sister in May. Tom then buys as many apples as Anna has left."
+    texts = [item.replace("Tom", "Ben"), item.lower(), item.upper(), item.replace(" ", "\n"), item.replace("Anna", "\nBerta"), "Tom has 12 red apples in a basket."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.exchanged for r in find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert found == {0: 1, 1: 0, 2: 0, 3: 0, 4: 1}
+
+
 def test_documents_run_across_token_files(spark, tmp_path):
     lengths = [3, 0, 11, 1, 0, 25, 2]
     stream = np.concatenate([np.r_[np.full(n, 9), 2] for n in lengths] + [np.full(4, 9)]).astype("<u2")
