@@ -197,17 +197,29 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 def _remaining_links(clusters: DataFrame, full: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Links that the parts of a large cluster can't show each other.
 
-    Members outside a cluster's largest component so far are sent to every part and compared there.
+    Members outside a cluster's largest component so far are compared with all others.
     """
     found = connected_components(links)
     placed = clusters.join(found.withColumnRenamed("component", "found"), "id", "left").withColumn("found", F.coalesce("found", "id"))
-    placed = written(placed, "placed")
-    largest = placed.groupBy("component", "found").agg(F.count(F.lit(1)).alias("n")).groupBy("component").agg(F.max_by("found", "n").alias("main"))
-    placed = placed.join(largest, "component")
-    parts = F.ceil(F.col("members") / GROUP).cast("int")
-    part = F.when(F.col("found") == F.col("main"), F.array(F.pmod(F.xxhash64("id", "component"), parts).cast("int"))).otherwise(F.sequence(F.lit(0), parts - 1))
-    again = placed.withColumn("part", F.explode(part))
-    return _exact_links(again.join(full, "id"), percent)
+    return _exact_links(_meetings(written(placed, "placed")).join(full, "id"), percent)
+
+
+def _meetings(placed: DataFrame) -> DataFrame:
+    """Deal members out in parts of about GROUP, so that each one outside the main component meets all others.
+
+    ``placed`` has id, component, members (their number) and found, the component so far. All members are split
+    into blocks and those outside also into teams; each team meets each block in a part of its own.
+    """
+    counts = placed.groupBy("component", "found").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("component").agg(F.max_by("found", F.struct("n", "found")).alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
+    half = max(1, GROUP // 2)
+    blocks, teams = F.ceil(F.col("members") / half).cast("int"), F.ceil(F.col("outside") / half).cast("int")
+    place = F.xxhash64("id", "component")
+    block, team = F.pmod(place, blocks).cast("int"), F.pmod(F.shiftright(place, 33), teams).cast("int")
+    as_block = F.transform(F.sequence(F.lit(0), teams - 1), lambda t: t * blocks + block)
+    as_team = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: team * blocks + b)
+    parts = F.when(F.col("found") == F.col("main"), as_block).otherwise(F.array_union(as_block, as_team))
+    return placed.join(largest, "component").where("outside > 0").withColumn("part", F.explode(parts))
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

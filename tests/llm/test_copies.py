@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from ferry.llm import near_copies as near
 from ferry.llm.exact_copies import exact_copies, without_exact_copies
 from ferry.llm.near_copies import near_copies
 from ferry.llm.repeats import remove_repeats
@@ -78,6 +79,17 @@ def test_near_copies(texts, docs):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), root[r.doc_id], root[r.doc_id] == r.doc_id)
 
 
+def test_members_of_a_loose_cluster_meet_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(near, "GROUP", 40)
+    rows = [(i, 0, 300, 0 if i < 60 else i) for i in range(300)] + [(1_000 + i, 1_000, 50, 1_000) for i in range(50)]
+    parts = {}
+    for r in near._meetings(spark.createDataFrame(rows, "id long, component long, members long, found long")).collect():
+        parts.setdefault((r.component, r.part), set()).add(r.id)
+    assert max(map(len, parts.values())) < 80 and {c for c, _ in parts} == {0}
+    for i in range(60, 300):
+        assert set().union(*[p for p in parts.values() if i in p]) == set(range(300))
+
+
 def test_repeated_passages(texts, docs):
     order = sorted(texts, key=lambda x: (x[0] is None, x[0]))
     seen, want = {}, {}
