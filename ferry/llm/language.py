@@ -114,7 +114,7 @@ class LanguageModels:
     """All languages' models with what calibrates them.
 
     ``limits`` holds per language the bits (nats) per character of its fitting texts on average, their
-    spread for one character, and the largest excess that a fitting text showed beyond that.
+    spread for one character, and the largest excess that a usual fitting text showed beyond that.
     """
 
     names: list[str]
@@ -149,6 +149,20 @@ class LanguageModels:
         return best, score, least > mean + 4 * spread / np.sqrt(n) + excess
 
 
+def _usual(model: CharacterModel, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The texts that a model codes about as well as most others, their nats per character and their lengths.
+
+    Short texts vary more, so a text's distance from the median counts times the root of its length. Outliers lie
+    further above the upper quartile than three times the quartiles' distance, and a quarter above the median.
+    """
+    entropy, n = LanguageModels([""], [model], np.zeros((1, 3))).entropies(texts)[:, 0], np.array([len(t) + 1 for t in texts])
+    middle = np.median(entropy)
+    off = (entropy - middle) * np.sqrt(n)
+    low, high = np.quantile(off, [0.25, 0.75])
+    usual = (off <= high + 3 * (high - low)) | (entropy <= 1.25 * middle)
+    return [t for t, u in zip(texts, usual) if u], entropy[usual], n[usual]
+
+
 def learn_languages(labelled: DataFrame, chars_per_language: int = 1_500_000, longest: int = 50_000) -> LanguageModels:
     """Fit a model per language on a random sample of about ``chars_per_language`` characters each.
 
@@ -165,9 +179,12 @@ def learn_languages(labelled: DataFrame, chars_per_language: int = 1_500_000, lo
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         texts = sorted(group["text"])
-        model = CharacterModel.learn(texts[::2] or texts)
-        own = LanguageModels([""], [model], np.zeros((1, 3)))
-        entropy, n = own.entropies(texts[1::2] or texts)[:, 0], np.array([len(t) + 1 for t in texts[1::2] or texts])
+        learnt, judged = texts[::2] or texts, texts[1::2] or texts
+        # Each half without its outliers, so that texts with a wrong label neither teach the model nor set its limit.
+        judged = _usual(CharacterModel.learn(learnt), judged)[0]
+        learnt = _usual(CharacterModel.learn(judged), learnt)[0]
+        model = CharacterModel.learn(learnt)
+        _, entropy, n = _usual(model, judged)
         mean = np.average(entropy, weights=n)
         spread = np.sqrt(np.mean((entropy - mean) ** 2 * n))
         excess = max(0.0, (entropy - mean - 4 * spread / np.sqrt(n)).max()) + 0.1 * mean
