@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,28 +92,37 @@ def pick_documents(rows: DataFrame, quotas: DataFrame, seed: int, rows_per_bucke
     """Add ``times``, how often each row is taken, so that each pattern's words come near what flows from it.
 
     All rows are taken as often as the flow covers the whole pattern (``whole``). For the rest of the flow
-    (``rest``), rows are taken in the order of a seeded hash as long as they fit, then the one other row whose
-    words come closest to what is missing. Running sums go over buckets of the hash first and inside a bucket
-    second, so a pattern that holds most rows is spread over many tasks.
+    (``rest``), rows are taken in the order of a seeded hash. Rows longer than what is missing are left out, and
+    the pass is repeated until no row fits any more; then comes the one other row whose words are closest to what
+    is missing. Running sums go over buckets of the hash first and inside a bucket second, so a pattern that holds
+    most rows is spread over many tasks.
     """
     buckets = max(1, -(-rows.count() // rows_per_bucket))
     rows = rows.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size"))
     rows = rows.withColumn("bucket", F.pmod(F.shiftright(F.col("place"), 20), F.lit(buckets)))
     before = Window.partitionBy("pattern").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy("pattern", "bucket").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    starts = (
-        rows.groupBy("pattern", "bucket").agg(F.sum("words").alias("sum"))
-        .withColumn("start", F.coalesce(F.sum("sum").over(before), F.lit(0))).drop("sum")
-    )
-    ordered = written(
-        rows.withColumn("upto", F.sum("words").over(inside))
-        .join(starts, ["pattern", "bucket"])
-        .join(F.broadcast(quotas), "pattern")
-        .withColumn("fits", F.col("start") + F.col("upto") <= F.col("rest"))
-        .select("doc_id", "size", "pattern", "rows", "words", "fits", "rest", "whole"), "mix-order")
-    gaps = ordered.groupBy("pattern").agg(
-        (F.first("rest") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("words"))), F.lit(0))).alias("gap"))
-    last = ordered.where("not fits and words > 0").join(F.broadcast(gaps), "pattern").groupBy("pattern", "gap").agg(
+    rows = rows.join(F.broadcast(quotas.withColumnRenamed("rest", "gap")), "pattern")
+    parts = []
+    while not parts or not rows.isEmpty():
+        rows = rows.withColumn("counted", F.when(F.col("words") <= F.col("gap"), F.col("words")).otherwise(0))
+        starts = (
+            rows.groupBy("pattern", "bucket").agg(F.sum("counted").alias("sum"))
+            .withColumn("start", F.coalesce(F.sum("sum").over(before), F.lit(0))).drop("sum")
+        )
+        fits = (F.col("words") <= F.col("gap")) & (F.col("start") + F.col("upto") <= F.col("gap"))
+        ordered = written(
+            rows.withColumn("upto", F.sum("counted").over(inside)).join(starts, ["pattern", "bucket"])
+            .withColumn("fits", fits).drop("counted", "upto", "start"), "mix-order")
+        gaps = written(ordered.groupBy("pattern").agg(
+            (F.first("gap") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("words"))), F.lit(0))).alias("gap")), "mix-gaps")
+        ordered = ordered.drop("gap").join(F.broadcast(gaps), "pattern")
+        again = ~F.col("fits") & (F.col("words") > 0) & (F.col("words") <= F.col("gap"))
+        parts.append(ordered.where(~again))
+        rows = ordered.where(again).drop("fits")
+    ordered = reduce(DataFrame.unionByName, parts)
+    gaps = ordered.groupBy("pattern").agg(F.min("gap").alias("gap"))
+    last = ordered.drop("gap").where("not fits and words > 0").join(F.broadcast(gaps), "pattern").groupBy("pattern", "gap").agg(
         F.min(F.struct(F.abs(F.col("words") - F.col("gap")).alias("off"), F.col("doc_id").alias("id"), F.col("size").alias("of"))).alias("last"))
     last = last.where("last.off < gap").select("pattern", "last.id", "last.of")
     more = F.col("fits") | (F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("size") == F.col("of")))

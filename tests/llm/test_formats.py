@@ -69,6 +69,14 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0))[0].count() == 0
 
 
+def test_mix_meets_targets_beside_very_long_documents(spark):
+    rows = [(i, i % 7 + 4, ["abcdef"[i % 6]]) for i in range(600)] + [(1_000 + i, 300 + i, ["abcdef"[i]]) for i in range(6)]
+    taken, sources = mix_sources(spark.createDataFrame(rows, "doc_id long, size long, sources array<string>"))
+    words = {r[0]: r[1] for r in taken.groupBy(F.element_at("pattern", 1)).agg(F.sum(F.col("size") * F.col("times"))).collect()}
+    assert taken.count() == len(rows)
+    assert all(abs(words[r.source] - r.target) <= 10 or words[r.source] == 3 * r.source_size for r in sources.collect())
+
+
 def test_leaks_with_exchanged_values(spark):
     # A made-up question, once with other values throughout and once with values that contradict each other.
     item = "A farmer called Anna sells 12 boxes of red apples and then Anna buys 12 more boxes from her neighbour"
