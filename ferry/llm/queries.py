@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.llm import decontaminate, exact_copies, language, mixing, near_copies, quality, repeats, secret_scan, suffix_tree
@@ -67,7 +67,10 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
 def secrets_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places of all secrets in every document, and a digest of those of known form."""
     found = secret_scan.find_secrets(read_table(spark, base_dir, "documents").select("doc_id", "text"))
-    of_kind = {kind: F.filter("findings", lambda f, kind=kind: f["kind"] == kind) for kind in secret_scan.KNOWN}
-    known = F.filter("findings", lambda f: f["kind"].isin(*secret_scan.KNOWN))
-    return found.select("doc_id", *[F.size(own).cast("long").alias(f"n_{kind}") for kind, own in of_kind.items()],
-                        F.sha2(secret_scan.spans_text(known), 256).alias("base_sha256"), secret_scan.spans_text(F.col("findings")).alias("spans"))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda f: f["kind"].isin(*kinds))
+
+    return found.select("doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KNOWN],
+                        F.sha2(secret_scan.spans_text(of_kind(*secret_scan.KNOWN)), 256).alias("base_sha256"),
+                        secret_scan.spans_text(F.col("findings")).alias("spans"))
