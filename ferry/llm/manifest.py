@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ferry.llm.tables import written
 
 DIGEST_BYTES = 32
+LEVELS_PER_PLAN = 4  # proofs are written after so many levels, so that plans stay small however high the tree is
 
 
 def row_digest(*values: Column) -> Column:
@@ -129,7 +130,6 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
 def _tops(levels: list[DataFrame]) -> DataFrame:
     """The last node of every group, and the level at which it stands."""
     tops = [level.where("n = 1").select("group", F.lit(height).alias("height"), "digest") for height, level in enumerate(levels)]
-    # A group ends at the first level where one node is left; higher levels no longer hold it.
     found = tops[0]
     for more in tops[1:]:
         found = found.unionByName(more)
@@ -147,4 +147,6 @@ def _proofs(levels: list[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
         above = level.withColumn("up", _up(F.col("at"), fanout)).join(
             parents, F.col("group").eqNullSafe(F.col("its_group")) & (F.col("up") == F.col("its_at"))
         ).withColumn("proof", F.concat("siblings", "proof")).drop("up", "its_group", "its_at", "siblings", "digest")
+        if height and height % LEVELS_PER_PLAN == 0:
+            above = written(above, "proofs")
     return above
