@@ -54,6 +54,21 @@ def pseudo_seed(c: Column) -> Column:
     )
 
 
+def permuted_id(c: Column, key: Column, rounds: int = 4) -> Column:
+    """Another bigint for each bigint: different ids stay different, equal ids equal, and null stays null.
+
+    A Feistel network over the two 31-bit halves of the low 62 bits; in each round one half is XOR-ed with a keyed hash
+    of the other, which can always be undone. The two high bits stay, so ids that are not negative give none that are.
+    """
+    half = F.lit(2**31 - 1).cast("bigint")
+    left, right = F.shiftright(c, 31).bitwiseAND(half), c.bitwiseAND(half)
+    for i in range(rounds):
+        mixed = md5_prefix_value(F.concat(key, F.concat(F.lit(f"{i}:"), right.cast("string")).cast("binary")))
+        left, right = right, left.bitwiseXOR(mixed.bitwiseAND(half))
+    high = c.bitwiseAND(F.lit(-(2**62)).cast("bigint"))
+    return high.bitwiseOR(F.shiftleft(left, 31)).bitwiseOR(right)
+
+
 def sample_rank_key(key: Column, seed: str) -> Column:
     """Reproducible sampling order: md5 of 'key:seed'; the n smallest form the sample."""
     return F.md5(F.concat(key.cast("string"), F.lit(":"), F.lit(seed)))

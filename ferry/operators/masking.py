@@ -9,6 +9,7 @@ Rules are data: ``(column_name, strategy, config)``. Strategies:
 * ``encrypt``         AES-GCM with a key given at run time, base64 text; reversible
 * ``nullify``         always null
 * ``format_preserve`` every letter -> ``letter_char``, every digit -> ``digit_char`` (single pass)
+* ``permute``         another id for each id, by a key given at run time; joins on masked ids still hold
 * ``fake_*``          a synthetic value seeded by ``seed_column`` (see ``functions.synthetic``)
 
 Deviations from a per-row masker, on purpose: an unknown strategy fails the job at plan time
@@ -18,16 +19,17 @@ unmasked rows reach the target (fail closed).
 
 from __future__ import annotations
 
+import base64
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions import synthetic
-from ferry.functions.hashing import pseudo_seed
+from ferry.functions.hashing import permuted_id, pseudo_seed
 
-KNOWN_STRATEGIES = {"hash", "redact", "partial", "encrypt", "nullify", "fixed_value", "format_preserve"}
+KNOWN_STRATEGIES = {"hash", "redact", "partial", "encrypt", "nullify", "fixed_value", "format_preserve", "permute"}
 
 # Private-use code points used as placeholders so the letter and digit passes never see each
 # other's replacement characters.
@@ -99,17 +101,21 @@ def mask_nullify(c: Column, data_type: str = "string") -> Column:
     return F.lit(None).cast(data_type)
 
 
+def key_column(key_b64: str) -> Column:
+    """The key (base64) as binary, read from a table of one row, so that no query plan or log of plans shows it."""
+    keys = SparkSession.active().createDataFrame([(bytearray(base64.b64decode(key_b64)),)], "secret binary")
+    return keys.scalar()
+
+
 def mask_encrypt(c: Column, key_b64: str) -> Column:
     """AES-GCM (random IV) of the text, base64; the key is 16/24/32 bytes given as base64."""
-    key = F.unbase64(F.lit(key_b64))
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        F.base64(F.aes_encrypt(c.cast("string"), key, F.lit("GCM")))
+        F.base64(F.aes_encrypt(c.cast("string"), key_column(key_b64), F.lit("GCM")))
     )
 
 
 def unmask_encrypt(c: Column, key_b64: str) -> Column:
-    key = F.unbase64(F.lit(key_b64))
-    return F.aes_decrypt(F.unbase64(c), key, F.lit("GCM")).cast("string")
+    return F.aes_decrypt(F.unbase64(c), key_column(key_b64), F.lit("GCM")).cast("string")
 
 
 def mask_synthetic(df: DataFrame, rule: MaskRule) -> Column:
@@ -140,10 +146,10 @@ def rule_expression(df: DataFrame, rule: MaskRule, encrypt_key_b64: str | None =
         return mask_format_preserve(c, cfg.get("letter_char", "X"), cfg.get("digit_char", "9"))
     if s == "nullify":
         return mask_nullify(c, df.schema[rule.column].dataType.simpleString())
-    if s == "encrypt":
+    if s in ("encrypt", "permute"):
         if not encrypt_key_b64:
-            raise MaskingError(f"rule on {rule.column!r} needs an encryption key at run time")
-        return mask_encrypt(c, encrypt_key_b64)
+            raise MaskingError(f"rule on {rule.column!r} needs a key at run time")
+        return mask_encrypt(c, encrypt_key_b64) if s == "encrypt" else permuted_id(c.cast("bigint"), key_column(encrypt_key_b64))
     if s.startswith("fake_"):
         return mask_synthetic(df, rule)
     raise MaskingError(f"unknown masking strategy {s!r} for column {rule.column!r}")

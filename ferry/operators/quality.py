@@ -119,6 +119,47 @@ def quality_scan(tables: dict[str, DataFrame], specs: list[TableSpec]) -> DataFr
     return out.orderBy(severity_rank(F.col("severity")), F.desc("affected_count"), "table_name", "check_type", "column_name")
 
 
+def bad_values(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+    """Every value behind the table's failed checks with the number of rows that hold it.
+
+    Rows are (table_name, check_type, column_name, value, rows). Missing values have no value to list, so the null checks
+    give no rows. Values of a key or unique set with several columns are joined by commas, and sets with a null are left out.
+    """
+    found = [_repeated_values(df, spec.name, "duplicate_pk", spec.pk)] if spec.pk else []
+    found += [_repeated_values(df, spec.name, "duplicate_unique", cols) for cols in spec.unique]
+    for c, parent, parent_key in spec.fks:
+        orphans = df.select(c).where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("rows")).join(
+            parents[parent].select(F.col(parent_key).alias(c)), c, "left_anti")
+        found.append(_values(orphans, spec.name, "broken_fk", c, F.col(c).cast("string")))
+    for c, n in spec.max_len.items():
+        found.append(_counted_texts(df.where(F.char_length(c) > n).select(F.col(c).alias("value")), spec.name, "oversized_value", c))
+    for c in spec.date_text:
+        found.append(_counted_texts(df.where(invalid_date_text(F.col(c))).select(F.col(c).alias("value")), spec.name, "invalid_date", c))
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _values(counted: DataFrame, table: str, check: str, column: str, value: Column) -> DataFrame:
+    return counted.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_type"), F.lit(column).alias("column_name"),
+                          value.alias("value"), F.col("rows").cast("bigint").alias("rows"))
+
+
+def _repeated_values(df: DataFrame, table: str, check: str, cols: list[str]) -> DataFrame:
+    """Values held by more than one row. Rows are counted by digest; only texts whose digest repeats are then fetched."""
+    texts = df.select(F.concat_ws(",", *cols).alias("value"), *cols).dropna("any", subset=cols).select("value")
+    return _counted_texts(texts, table, check, ",".join(cols), at_least=2)
+
+
+def _counted_texts(texts: DataFrame, table: str, check: str, column: str, at_least: int = 1) -> DataFrame:
+    """Number of rows per text without moving texts to count them: a digest stands for each until the last step."""
+    keyed = texts.withColumn("digest", F.unhex(F.sha2("value", 256)))
+    counts = keyed.groupBy("digest").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= at_least)
+    wanted = keyed.join(counts, "digest", "left_semi").groupBy("digest").agg(F.first("value").alias("value"))
+    return _values(counts.join(wanted, "digest"), table, check, column, F.col("value"))
+
+
 def scan_summary(issues: DataFrame) -> DataFrame:
     """Error and warning counts and the proceed verdict (no error rows)."""
     return issues.agg(

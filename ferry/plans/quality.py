@@ -40,6 +40,13 @@ def quality_scan_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return saved.drop("scanned_at").orderBy(quality.severity_rank(F.col("severity")), F.desc("affected_count"))
 
 
+def quality_bad_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The values to clean in the source before a copy, for the checks of the quality scan."""
+    tables = {t: read_declared(spark, base_dir, t) for t in ["src_accounts", "payments_src"]}
+    parts = [quality.bad_values(tables[spec.name], spec, tables) for spec in ACCOUNT_SPECS]
+    return parts[0].unionByName(parts[1])
+
+
 def dq_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error and warning counts of the scan and whether the copy may proceed."""
     return quality.scan_summary(quality_scan_accounts(spark, base_dir))
@@ -124,6 +131,22 @@ SELECT table_name, check_type, column_name, severity, affected_count,
 FROM issues WHERE affected_count > 0
 """
 
+QUALITY_BAD_VALUES_SQL = f"""
+WITH v AS (
+  SELECT 'src_accounts' AS table_name, 'duplicate_pk' AS check_type, 'account_id' AS column_name, account_id::VARCHAR AS value, count(*) AS rows
+  FROM src_accounts WHERE account_id IS NOT NULL GROUP BY account_id HAVING count(*) > 1
+  UNION ALL SELECT 'payments_src', 'duplicate_pk', 'payment_id', payment_id::VARCHAR, count(*)
+  FROM payments_src WHERE payment_id IS NOT NULL GROUP BY payment_id HAVING count(*) > 1
+  UNION ALL SELECT 'src_accounts', 'duplicate_unique', 'email', email, count(*) FROM src_accounts WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+  UNION ALL SELECT 'src_accounts', 'oversized_value', 'email', email, count(*) FROM src_accounts WHERE length(email) > 255 GROUP BY email
+  UNION ALL SELECT 'src_accounts', 'oversized_value', 'notes', notes, count(*) FROM src_accounts WHERE length(notes) > 65535 GROUP BY notes
+  UNION ALL SELECT 'src_accounts', 'invalid_date', 'birth_date', birth_date, count(*) FROM src_accounts
+  WHERE birth_date <> '' AND (birth_date = '0000-00-00' OR {_DATE_OK} IS NULL) GROUP BY birth_date
+  UNION ALL SELECT 'payments_src', 'broken_fk', 'account_id', account_id::VARCHAR, count(*) FROM payments_src p
+  WHERE account_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM src_accounts a WHERE a.account_id = p.account_id) GROUP BY account_id)
+SELECT * FROM v
+"""
+
 DQ_RESULTS_SEARCH_SQL = f"""
 WITH saved AS ({QUALITY_SCAN_ACCOUNTS_SQL}),
 scope AS (SELECT * FROM saved WHERE table_name = '{SEARCH_TABLE}')

@@ -22,6 +22,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
 MIGRATION_TABLES = {
     "src_accounts": "account_id bigint, full_name string, email string, phone string, ssn string, gender string, birth_date string, country_code string, balance_text string, credit_limit bigint, status string, referrer_id bigint, notes string, created_at timestamp_ntz, updated_at timestamp_ntz",
     "tgt_accounts": "account_id bigint, full_name string, email string, country_code string, balance decimal(18,2), status string, created_at timestamp_ntz, migrated_at timestamp_ntz",
+    "tgt_payments": "payment_id bigint, account_id bigint, amount decimal(18,2), currency string, method string, status string, paid_at timestamp_ntz, migrated_at timestamp_ntz",
     "payments_src": "payment_id bigint, account_id bigint, amount double, currency string, paid_at timestamp_ntz, method string, card_number string, memo string, status string",
     "change_log": "event_id bigint, session_id bigint, event_type string, table_name string, event_position string, seq bigint, pk_values string, before_image string, after_image string, captured_at timestamp_ntz, replayed boolean, replayed_at timestamp_ntz, replay_error string",
     "migration_jobs": "job_id bigint, tenant_id bigint, job_name string, source_engine string, target_engine string, status string, total_rows bigint, config string, created_at timestamp_ntz, started_at timestamp_ntz, completed_at timestamp_ntz",

@@ -1,11 +1,13 @@
 import pytest
+from pyspark.sql import functions as F
 
-from ferry.operators import graph
+from ferry.operators import graph, quality
 from ferry.plans import quality as jobs
 from tests.compare import assert_same
 
 CASES = [
     (jobs.quality_scan_accounts_job, jobs.QUALITY_SCAN_ACCOUNTS_SQL),
+    (jobs.quality_bad_values_job, jobs.QUALITY_BAD_VALUES_SQL),
     (jobs.dq_results_search_job, jobs.DQ_RESULTS_SEARCH_SQL),
     (jobs.dq_duplicate_keys_job, jobs.DQ_DUPLICATE_KEYS_SQL),
     (jobs.dq_composite_key_duplicates_job, jobs.DQ_COMPOSITE_KEY_DUPLICATES_SQL),
@@ -26,6 +28,24 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same(job(spark, odd_dir), duck_odd, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_bad_values_add_up_to_the_scan(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    issues = {(r.table_name, r.check_type, r.column_name): r.affected_count for r in jobs.quality_scan_accounts(spark, base).collect()}
+    sums = jobs.quality_bad_values_job(spark, base).groupBy("table_name", "check_type", "column_name").agg(F.sum("rows").alias("rows"), F.count("*").alias("values"))
+    for r in sums.collect():
+        if r.check_type != "duplicate_pk":
+            assert issues[r.table_name, r.check_type, r.column_name] == (r["values"] if r.check_type == "duplicate_unique" else r.rows)
+
+
+def test_repeated_texts_are_listed_whole(spark):
+    long = "x" * 70_000
+    df = spark.createDataFrame([(1, long), (2, long), (2, "a"), (3, "A"), (None, None), (None, None)], "id long, note string")
+    spec = quality.TableSpec("t", pk=["id"], max_len={"note": 100}, unique=[["note"], ["id", "note"]])
+    assert {(r.check_type, r.column_name, r.value, r.rows) for r in quality.bad_values(df, spec, {}).collect()} == {
+        ("duplicate_pk", "id", "2", 2), ("duplicate_unique", "note", long, 2), ("oversized_value", "note", long, 2)}
+
+
 def test_cycles_brute_force(spark):
     # Made-up referral graph: a 3-cycle (1,2,3), a self loop (7), a tail into the cycle (4 -> 1),
     # a two-parent node from a repeated key (5 -> 6 and 5 -> 5), an orphan parent (8 -> 99).
