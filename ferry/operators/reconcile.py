@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ferry.functions.hashing import row_value, sample_rank_key, sum_checksum, xor_checksum
@@ -85,6 +85,35 @@ def compare_chunk_checksums(src: DataFrame, tgt: DataFrame, key: str, cols: Sequ
     )
 
 
+def observed(df: DataFrame, cols: Sequence[str], good: Column) -> tuple[DataFrame, Observation]:
+    """``df`` with figures taken while it is written: rows, rejected rows, and the sum of the good rows' values.
+
+    Read them from the observation once the write is done; the rows are not computed a second time for them.
+    """
+    figures = Observation()
+    value = F.when(good, row_value([F.col(c) for c in cols])).cast("decimal(38,0)")
+    return df.observe(figures, F.count(F.lit(1)).alias("rows"), F.count_if(~good).alias("rejected"), F.sum(value).alias("total")), figures
+
+
+def written_ranges(target: DataFrame, key: str, cols: Sequence[str], size: int) -> DataFrame:
+    """Per range of the written table its rows and the sum of their values."""
+    value = row_value([F.col(c) for c in cols]).cast("decimal(38,0)")
+    return target.groupBy(chunk_id(F.col(key), size).alias("chunk_id")).agg(F.count(F.lit(1)).alias("rows"), F.sum(value).alias("total"))
+
+
+def agrees(ranges: DataFrame, figures: dict) -> bool:
+    """Whether the written ranges hold together as many rows, with the same sum, as were handed to the write."""
+    found = ranges.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.sum("total").alias("total")).first()
+    return found["rows"] == figures["rows"] - figures["rejected"] and found["total"] == figures["total"]
+
+
+def manifest_of_ranges(ranges: DataFrame) -> DataFrame:
+    """The manifest of a write whose totals agree, in the columns of ``compare_chunk_checksums``."""
+    checksum = F.md5(F.col("total").cast("string"))
+    return ranges.select("chunk_id", F.col("rows").alias("source_rows"), F.col("rows").alias("target_rows"),
+                         checksum.alias("source_checksum"), checksum.alias("target_checksum"), F.lit(True).alias("passed"))
+
+
 def row_hash(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
     """md5 of all columns but ``exclude`` in column-name order, joined by '|', null as NULL."""
     cols = sorted(c for c in df.columns if c not in set(exclude))

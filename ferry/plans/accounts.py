@@ -15,6 +15,7 @@ Mapping rules of the accounts target layout:
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,17 +136,29 @@ def copy_accounts(spark: SparkSession, src: DataFrame, rules: list[masking.MaskR
                   chunk_size: int = 10_000, confirm_lossy: bool = False) -> dict[str, str]:
     """Run the whole copy into ``out_dir``: target, quarantine and per-range manifest folders."""
     check_mapping_types(src.schema, ACCOUNTS_MAPPING, confirm_lossy=confirm_lossy)
-    staged = copy_accounts_frame(src, rules)
+    staged, figures = reconcile.observed(copy_accounts_frame(src, rules), CHECKSUM_COLUMNS, F.col("_reject_reason").isNull())
     good, reject = write_split(staged, F.col("_reject_reason").isNotNull(), os.path.join(out_dir, "staged"))
     target = read_written(spark, good, TARGET_SCHEMA + ", _reject_reason string").select(*TARGET_COLUMNS)
-    expected = copy_accounts_frame(src, rules).where(F.col("_reject_reason").isNull()).select(*TARGET_COLUMNS)
-    manifest = reconcile.compare_chunk_checksums(
-        expected, target, "account_id", CHECKSUM_COLUMNS, chunk_size
-    ).withColumn("table_name", F.lit("accounts"))
-    write_table(manifest, os.path.join(out_dir, "manifest"))
+    manifest = verify_copy(spark, target, figures.get, lambda: copy_accounts_frame(src, rules), out_dir, chunk_size)
+    write_table(manifest.withColumn("table_name", F.lit("accounts")), os.path.join(out_dir, "manifest"))
     return {"target": good, "quarantine": reject, "manifest": os.path.join(out_dir, "manifest")}
 
 
+def verify_copy(spark: SparkSession, target: DataFrame, figures: dict, remap: Callable[[], DataFrame], out_dir: str, chunk_size: int) -> DataFrame:
+    """One row per key range of the written target with its check.
+
+    The figures of the write prove the whole table. Only if they disagree with it is the source mapped again, to find the
+    ranges at fault.
+    """
+    path = os.path.join(out_dir, "ranges")
+    write_table(reconcile.written_ranges(target, "account_id", CHECKSUM_COLUMNS, chunk_size), path)
+    ranges = spark.read.parquet(path)
+    if reconcile.agrees(ranges, figures):
+        return reconcile.manifest_of_ranges(ranges)
+    expected = remap().where(F.col("_reject_reason").isNull())
+    return reconcile.compare_chunk_checksums(expected, target, "account_id", CHECKSUM_COLUMNS, chunk_size)
+
+
 def copy_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy src_accounts into the target layout with the table's active mask rules; returns the target."""
     src = read_src_accounts(spark, base_dir)

@@ -33,6 +33,29 @@ def test_copy_manifest_passes(spark, sf_dir):
     assert q and all(r._reject_reason for r in q)
 
 
+def test_copy_maps_the_source_once(spark, sf_dir, monkeypatch):
+    calls = []
+    frame = accounts.copy_accounts_frame
+    monkeypatch.setattr(accounts, "copy_accounts_frame", lambda *args: calls.append(1) or frame(*args))
+    src = accounts.read_src_accounts(spark, sf_dir)
+    paths = accounts.copy_accounts(spark, src, [], new_work_dir(spark, "copy_once"), chunk_size=500)
+    manifest = spark.read.parquet(paths["manifest"])
+    good = accounts.accounts_target(src)
+    full = accounts.reconcile.compare_chunk_checksums(good, good, "account_id", accounts.CHECKSUM_COLUMNS, 500)
+    assert len(calls) == 1 and full.exceptAll(manifest.drop("table_name")).count() == 0 and full.count() == manifest.count()
+
+
+def test_lost_row_is_found_in_its_range(spark, sf_dir):
+    src = accounts.read_src_accounts(spark, sf_dir)
+    good = accounts.accounts_target(src)
+    whole, figures = accounts.reconcile.observed(good, accounts.CHECKSUM_COLUMNS, accounts.F.lit(True))
+    whole.write.format("noop").mode("overwrite").save()
+    lost = good.agg({"account_id": "max"}).first()[0]
+    manifest = accounts.verify_copy(spark, good.where(accounts.F.col("account_id") != lost), figures.get,
+                                    lambda: accounts.copy_accounts_frame(src, []), new_work_dir(spark, "copy_lost"), 500)
+    assert [r.chunk_id for r in manifest.where("NOT passed").collect()] == [lost // 500]
+
+
 def test_failed_range_stops_the_migration(spark):
     rows = [(1, False), (1, True), (2, True)]
     migration.require_passed(spark.createDataFrame(rows, "_chunk bigint, passed boolean"))
