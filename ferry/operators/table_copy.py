@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.operators.conversion import PlannedCast, cast_evidence
+from ferry.session import run_apart
 from ferry.sources.sinks import write_table
 
 REPORT_SCHEMA = ("target_table string, status string, rows_read bigint, rows_written bigint, unsafe_columns array<string>, "
@@ -38,16 +38,9 @@ def copy_tables(spark: SparkSession, copies: list[TableCopy], out_dir: str, at_o
     changes by it (lossy) without confirmation. The tables run as separate Spark jobs, ``at_once`` of them at a time; one
     that can't be read or written is ``failed`` with its error, and the others go on.
     """
-    def attempt(copy: TableCopy) -> tuple:
-        try:
-            return _copy(copy, os.path.join(out_dir, copy.target))
-        except Exception as error:  # whatever stops one table must not stop the others; the report tells it
-            return copy.target, "failed", None, 0, [], [], [], str(error)
-
-    # Each table gets a thread's own Spark properties, so that they do not share job groups or pools.
-    with ThreadPoolExecutor(at_once) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(attempt), copy) for copy in copies]
-        return spark.createDataFrame([job.result() for job in jobs], REPORT_SCHEMA)
+    results = run_apart(spark, {c.target: partial(_copy, c, os.path.join(out_dir, c.target)) for c in copies}, at_once)
+    rows = [(target, "failed", None, 0, [], [], [], str(r)) if isinstance(r, Exception) else r for target, r in results.items()]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def _copy(copy: TableCopy, path: str) -> tuple:

@@ -4,17 +4,19 @@ stale keys, estate summary, growth between snapshots, appending new statistics a
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions import json as J
 from ferry.functions.text import round_half_up
 from ferry.operators import profile
 from ferry.operators.windows import latest_per_group, next_in_key, top_k_per_group
-from ferry.session import new_work_dir
-from ferry.sources.sinks import write_table
-from ferry.sources.tables import read_declared
+from ferry.plans.profiling import PROFILE_TABLE_STATS_SQL
+from ferry.session import lasting_dir, new_work_dir
+from ferry.sources.sinks import read_written, write_table
+from ferry.sources.tables import MIGRATION_TABLES, read_declared
 
 NOW = "2025-03-31 00:00:00"
 CATALOG_TYPES = ["statistics", "distribution", "relationship", "lob_detection", "growth_rate"]
@@ -24,6 +26,7 @@ PURGE_TABLE = "accounts"
 PURGE_CONNECTION = None
 APPEND_CONNECTION = 1
 APPEND_TTL_HOURS = 24
+REFRESHED = {"accounts": "src_accounts", "payments": "payments_src", "accounts_copy": "tgt_accounts"}
 GB = 1024 ** 3
 
 
@@ -132,24 +135,53 @@ def profile_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return growth(read_declared(spark, base_dir, "catalog_snapshots"))
 
 
+def lasting_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The given catalog entries and all that runs over these tables have appended since."""
+    added = read_written(spark, lasting_dir(spark, "catalog", base_dir), MIGRATION_TABLES["catalog_snapshots"])
+    return read_declared(spark, base_dir, "catalog_snapshots").unionByName(added)
+
+
+def append_statistics(spark: SparkSession, base_dir: str, tables: dict[str, str], connection_id: int, now: Column, ttl_hours: int | None) -> DataFrame:
+    """Scan ``tables`` (catalog name -> source table) and append one statistics entry for each; returns the new entries.
+
+    New files join the catalog's folder; none is ever rewritten. Ids go on from the highest one in the catalog.
+    """
+    last = lasting_catalog(spark, base_dir).agg(F.max("snapshot_id")).first()[0] or 0
+    stats = [profile.table_stats(read_declared(spark, base_dir, source), name) for name, source in sorted(tables.items())]
+    expires = now + F.expr(f"INTERVAL {ttl_hours} HOURS") if ttl_hours is not None else F.lit(None).cast("timestamp_ntz")
+    new_rows = [s.select(
+        F.lit(last + i).cast("bigint").alias("snapshot_id"), F.lit(connection_id).cast("bigint").alias("connection_id"), "table_name",
+        F.lit("statistics").alias("catalog_type"), F.to_json(F.struct("row_count", "avg_row_bytes", "size_bytes")).alias("data"),
+        now.alias("computed_at"), expires.alias("expires_at")) for i, s in enumerate(stats, 1)]
+    write_table(reduce(DataFrame.unionByName, new_rows), lasting_dir(spark, "catalog", base_dir), mode="append")
+    return lasting_catalog(spark, base_dir).where(F.col("snapshot_id").between(last + 1, last + len(stats)))
+
+
 def catalog_append_job(spark: SparkSession, base_dir: str, connection_id: int = APPEND_CONNECTION,
                        ttl_hours: int | None = APPEND_TTL_HOURS) -> DataFrame:
-    """Append one statistics snapshot per profiled table; existing catalog files are never rewritten."""
-    stats = None
-    for t in ["src_accounts", "payments_src", "tgt_accounts"]:
-        s = profile.table_stats(read_declared(spark, base_dir, t), t)
-        stats = s if stats is None else stats.unionByName(s)
-    existing = read_declared(spark, base_dir, "catalog_snapshots").agg(F.coalesce(F.max("snapshot_id"), F.lit(0)).alias("_max"))
-    now = _now()
-    expires = now + F.expr(f"INTERVAL {ttl_hours} HOURS") if ttl_hours is not None else F.lit(None).cast("timestamp_ntz")
-    new_rows = stats.crossJoin(existing).select(
-        (F.col("_max") + F.row_number().over(Window.orderBy("table_name"))).alias("snapshot_id"),
-        F.lit(connection_id).cast("bigint").alias("connection_id"), "table_name", F.lit("statistics").alias("catalog_type"),
-        F.to_json(F.struct("row_count", "avg_row_bytes", "size_bytes")).alias("data"),
-        now.alias("computed_at"), expires.alias("expires_at"))
-    catalog_dir = os.path.join(new_work_dir(spark, "catalog_append"), "catalog_snapshots")
-    write_table(new_rows, os.path.join(catalog_dir, "appended"), mode="append")
-    return spark.read.parquet(os.path.join(catalog_dir, "appended"))
+    """Append one statistics snapshot per profiled table to the catalog that lasts between runs."""
+    return append_statistics(spark, base_dir, {t: t for t in ["src_accounts", "payments_src", "tgt_accounts"]}, connection_id, _now(), ttl_hours)
+
+
+def catalog_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest statistics of each table; only tables without a fresh entry are scanned.
+
+    Time stands at the newest given entry, so a second run finds everything fresh, scans nothing and returns the same.
+    """
+    given = read_declared(spark, base_dir, "catalog_snapshots").agg(F.min("connection_id"), F.max("computed_at").cast("string")).first()
+    connection, now = given[0] or 0, F.coalesce(F.lit(given[1]).cast("timestamp_ntz"), F.localtimestamp())
+    entry = (F.col("connection_id") == connection) & (F.col("catalog_type") == "statistics") & F.col("table_name").isin(*REFRESHED)
+
+    def latest() -> DataFrame:
+        return latest_entries(lasting_catalog(spark, base_dir).where(entry), False, now)
+
+    fresh = {r.table_name for r in latest().where(F.col("expires_at").isNull() | (F.col("expires_at") > now)).select("table_name").collect()}
+    stale = {name: source for name, source in REFRESHED.items() if name not in fresh}
+    if stale:
+        append_statistics(spark, base_dir, stale, connection, now, APPEND_TTL_HOURS)
+    v = J.parse(F.col("data"))
+    return latest().select("table_name", J.field(v, "row_count", "bigint").alias("row_count"), J.field(v, "size_bytes", "bigint").alias("size_bytes"),
+                           "computed_at", "expires_at")
 
 
 # ---- Expected results as DuckDB SQL ----------------------------------------------------------
@@ -190,6 +222,19 @@ SELECT count(*) AS tables, sum(row_count)::BIGINT AS total_rows, round(sum(size_
 FROM f
 """
 
+_REFRESHED = ", ".join(f"('{name}', '{source}')" for name, source in REFRESHED.items())
+CATALOG_REFRESH_SQL = f"""
+WITH p AS (SELECT min(connection_id) AS connection_id, max(computed_at) AS now FROM catalog_snapshots),
+l AS (SELECT * FROM {_LATEST.format(where="WHERE catalog_type = 'statistics' AND connection_id = (SELECT connection_id FROM p)")}),
+s AS ({PROFILE_TABLE_STATS_SQL})
+SELECT r.name AS table_name, CASE WHEN fresh THEN TRY_CAST(l.data ->> '$.row_count' AS BIGINT) ELSE s.row_count END AS row_count,
+       CASE WHEN fresh THEN TRY_CAST(l.data ->> '$.size_bytes' AS BIGINT) ELSE s.size_bytes END AS size_bytes,
+       CASE WHEN fresh THEN l.computed_at ELSE p.now END AS computed_at,
+       CASE WHEN fresh THEN l.expires_at ELSE p.now + INTERVAL {APPEND_TTL_HOURS} HOURS END AS expires_at
+FROM (VALUES {_REFRESHED}) r(name, source) CROSS JOIN p JOIN s ON s.table_name = r.source LEFT JOIN l ON l.table_name = r.name,
+     LATERAL (SELECT l.snapshot_id IS NOT NULL AND (l.expires_at IS NULL OR l.expires_at > p.now) AS fresh)
+"""
+
 PROFILE_GROWTH_SQL = """
 WITH s AS (SELECT snapshot_id, connection_id, table_name, computed_at, TRY_CAST(data ->> '$.row_count' AS DOUBLE)::BIGINT AS row_count
            FROM catalog_snapshots WHERE catalog_type = 'statistics' AND json_valid(data)

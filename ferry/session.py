@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings a migration job wants on every session: adaptive execution with skew splitting,
@@ -59,3 +63,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, "ferry-runs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def lasting_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder that all runs over the tables of ``base_dir`` share for ``name``, under the shared root."""
+    return os.path.join(checkpoint_root(spark), "ferry-lasting", f"{name}-{sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}")
+
+
+def run_apart(spark: SparkSession, jobs: dict[str, Callable], at_once: int = 4) -> dict[str, object]:
+    """Results of independent Spark jobs, ``at_once`` of them at a time; one that fails gives its exception and stops no other."""
+    def attempt(job: Callable) -> object:
+        try:
+            return job()
+        except Exception as error:  # the caller reports it beside the results of the others
+            return error
+
+    # Each thread gets its own copy of the Spark properties, so jobs do not share groups or pools.
+    with ThreadPoolExecutor(at_once) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(attempt), job) for name, job in jobs.items()}
+        return {name: job.result() for name, job in running.items()}

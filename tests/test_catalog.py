@@ -13,6 +13,7 @@ CASES = [
     (jobs.catalog_stale_job, jobs.CATALOG_STALE_SQL),
     (jobs.catalog_purge_job, jobs.CATALOG_PURGE_SQL),
     (jobs.catalog_estate_summary_job, jobs.CATALOG_ESTATE_SUMMARY_SQL),
+    (jobs.catalog_refresh_job, jobs.CATALOG_REFRESH_SQL),
     (jobs.profile_growth_job, jobs.PROFILE_GROWTH_SQL),
 ]
 
@@ -38,3 +39,21 @@ def test_append_adds_new_statistics_rows(spark, sf_dir, duck):
         assert data["row_count"] == stats[r.table_name].row_count
         assert data["size_bytes"] == stats[r.table_name].size_bytes
         assert (r.expires_at - r.computed_at).total_seconds() == 24 * 3600
+
+
+def test_second_append_continues_the_catalog(spark, sf_dir):
+    first = jobs.catalog_append_job(spark, sf_dir)
+    old = {r.snapshot_id: r.data for r in first.collect()}
+    new = {r.snapshot_id for r in jobs.catalog_append_job(spark, sf_dir).collect()}
+    assert min(new) > max(old) and len(new) == 3
+    assert {r.snapshot_id: r.data for r in first.collect()} == old
+    ids = [r.snapshot_id for r in jobs.lasting_catalog(spark, sf_dir).select("snapshot_id").collect()]
+    assert len(ids) == len(set(ids)) and set(old) | new <= set(ids)
+
+
+def test_second_refresh_scans_nothing(spark, odd_dir, monkeypatch):
+    first = jobs.catalog_refresh_job(spark, odd_dir).collect()
+    entries = jobs.lasting_catalog(spark, odd_dir).count()
+    monkeypatch.setattr(jobs.profile, "table_stats", lambda *_: pytest.fail("scanned"))
+    assert sorted(jobs.catalog_refresh_job(spark, odd_dir).collect()) == sorted(first)
+    assert jobs.lasting_catalog(spark, odd_dir).count() == entries
