@@ -4,14 +4,17 @@ scanning one key range, and the idempotent batch writes."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferry.operators import ranges, writes
+from ferry.operators.reconcile import chunk_id
 from ferry.plans.accounts import ACCOUNTS_COPY_CTE, accounts_target, read_src_accounts
 from ferry.session import new_work_dir
-from ferry.sources.sinks import write_table
+from ferry.sources.sinks import read_written, write_table
 from ferry.sources.tables import read_table
 
 EQUAL_WIDTH = 100_000
@@ -19,6 +22,7 @@ RANK_SIZE = 10_000
 TILES = 64
 JOB_ID = 1
 TABLE = "accounts"
+MANIFEST_SCHEMA = "job_id bigint, table_name string, pk_start bigint, pk_end bigint, rows_processed bigint, status string, folder string"
 SKIP_REASON = "range keeps failing validation"
 SCAN_LO, SCAN_HI = 1_500, 1_000_000
 SCAN_COLUMNS = ["account_id", "full_name", "email", "updated_at"]
@@ -57,18 +61,38 @@ def _job_chunks(spark: SparkSession, base_dir: str, status: str, job_id: int, ta
 
 
 def resume_pending_job(spark: SparkSession, base_dir: str, job_id: int = JOB_ID, table: str = TABLE) -> DataFrame:
-    """Source rows outside every completed range; the ranges still to copy are appended to the manifest."""
-    done = _job_chunks(spark, base_dir, "completed", job_id, table)
+    """Copy the source rows outside every completed range; returns the rows that were still missing."""
+    done = _job_chunks(spark, base_dir, "completed", job_id, table).select("pk_start", "pk_end")
     src = read_table(spark, base_dir, "src_accounts", ["account_id", "updated_at"])
-    pending = ranges.match_ranges(src, "account_id", done, how="left_anti")
     out = new_work_dir(spark, "resume_pending")
-    write_table(pending, os.path.join(out, "pending_rows"))
-    rows = spark.read.parquet(os.path.join(out, "pending_rows"))
-    new_ranges = ranges.equal_width_ranges(rows, "account_id", EQUAL_WIDTH).select(
-        F.lit(job_id).cast("bigint").alias("job_id"), F.lit(table).alias("table_name"), "pk_start", "pk_end",
-        F.col("rows").alias("rows_expected"), F.lit("pending").alias("status"))
-    write_table(new_ranges, os.path.join(out, "chunk_manifest"), mode="append")
-    return rows
+    resume_copy(src, "account_id", done, out, job_id, table)
+    return copied_rows(spark, out, src.schema)
+
+
+def resume_copy(src: DataFrame, key: str, done: DataFrame, out: str, job_id: int, table: str, width: int = EQUAL_WIDTH, steps: int = 4) -> None:
+    """Copy the rows outside all completed ranges, those of earlier runs over ``out`` included.
+
+    The ranges are dealt to ``steps`` writes. When one is finished and counted, its ranges join the manifest as completed,
+    with the folder that holds their rows; a folder that the manifest does not name comes from a write that was stopped.
+    """
+    spark = src.sparkSession
+    manifest = os.path.join(out, "manifest")
+    finished = done.unionByName(read_written(spark, manifest, MANIFEST_SCHEMA).select("pk_start", "pk_end"))
+    pending = ranges.match_ranges(src, key, finished.checkpoint(), how="left_anti").withColumn("_range", chunk_id(F.col(key), width))
+    for step in range(steps):
+        part = os.path.join(out, "copied", uuid.uuid4().hex)
+        write_table(pending.where(F.pmod("_range", F.lit(steps)) == step), part)
+        written = spark.read.schema(pending.schema).parquet(part).groupBy("_range").agg(F.count(F.lit(1)).alias("rows_processed"))
+        write_table(written.select(
+            F.lit(job_id).cast("bigint").alias("job_id"), F.lit(table).alias("table_name"), (F.col("_range") * width).alias("pk_start"),
+            (F.col("_range") * width + width - 1).alias("pk_end"), "rows_processed", F.lit("completed").alias("status"), F.lit(part).alias("folder")),
+            manifest, mode="append")
+
+
+def copied_rows(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The rows of all finished writes."""
+    folders = [r.folder for r in read_written(spark, os.path.join(out, "manifest"), MANIFEST_SCHEMA).select("folder").distinct().collect()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def skip_ranges_job(spark: SparkSession, base_dir: str, job_id: int = JOB_ID, table: str = TABLE,
@@ -91,16 +115,30 @@ def skip_ranges_job(spark: SparkSession, base_dir: str, job_id: int = JOB_ID, ta
 
 def rollback_ranges_job(spark: SparkSession, base_dir: str, job_id: int = JOB_ID, table: str = TABLE,
                         had_data: bool = True) -> DataFrame:
-    """Undo a job's load: the target without the rows of the job's completed ranges, written as the
-    new target version, with the rolled-back ranges recorded in the manifest (empty target if the
-    table was empty before the job)."""
+    """Undo a job's load: the target without the rows of its completed ranges, or empty if it was empty before the job."""
     tgt = read_table(spark, base_dir, "tgt_accounts")
-    out = new_work_dir(spark, "rollback_ranges")
     done = _job_chunks(spark, base_dir, "completed", job_id, table)
+    return roll_back(tgt, "account_id", done, new_work_dir(spark, "rollback_ranges"), had_data)
+
+
+def roll_back(tgt: DataFrame, key: str, done: DataFrame, out: str, had_data: bool = True) -> DataFrame:
+    """``tgt``, read from files, without the rows in the ranges ``done``.
+
+    Only files that hold such rows are written again, without them; all others stay part of the table as they are. The
+    manifest in ``out`` lists the ranges, and ``replaced_files`` the files whose rows now stand in ``rewritten``.
+    """
+    spark = tgt.sparkSession
     write_table(done.select("chunk_id", "pk_start", "pk_end", F.lit("rolled_back").alias("status")), os.path.join(out, "manifest"))
-    result = ranges.match_ranges(tgt, "account_id", done, how="left_anti") if had_data else tgt.limit(0)
-    write_table(result, os.path.join(out, "target"))
-    return spark.read.schema(tgt.schema).parquet(os.path.join(out, "target"))
+    if not had_data:
+        return tgt.limit(0)
+    located = tgt.withColumn("_file", F.col("_metadata.file_path"))
+    hit = ranges.match_ranges(located.select(key, "_file"), key, done).select("_file").distinct()
+    write_table(hit, os.path.join(out, "replaced_files"))
+    replaced = spark.read.parquet(os.path.join(out, "replaced_files"))
+    left = ranges.match_ranges(located.join(replaced, "_file", "left_semi"), key, done, how="left_anti").select(*tgt.columns)
+    write_table(left, os.path.join(out, "rewritten"))
+    return located.join(replaced, "_file", "left_anti").select(*tgt.columns).unionByName(
+        spark.read.schema(tgt.schema).parquet(os.path.join(out, "rewritten")))
 
 
 def write_insert_ignore_job(spark: SparkSession, base_dir: str) -> DataFrame:

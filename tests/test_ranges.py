@@ -62,3 +62,40 @@ def test_insert_ignore_twice_is_stable(spark, sf_dir):
     batch = once.limit(50)
     twice = writes.insert_ignore(once, batch, "account_id")
     assert twice.count() == once.count()
+
+
+def test_rollback_rewrites_only_files_with_rows_of_the_job(spark, tmp_path):
+    for part in range(4):
+        spark.range(part * 100, part * 100 + 100).coalesce(1).write.parquet(str(tmp_path / "target" / f"part={part}"))
+    target = spark.read.parquet(str(tmp_path / "target"))
+    done = spark.createDataFrame([(1, 150, 159), (2, 155, 170), (3, 900, 950)], "chunk_id long, pk_start long, pk_end long")
+    left = jobs.roll_back(target, "id", done, str(tmp_path / "run"))
+    assert sorted(r.id for r in left.collect()) == [*range(150), *range(171, 400)]
+    rewritten = spark.read.parquet(str(tmp_path / "run" / "rewritten"))
+    assert {r.part for r in rewritten.collect()} == {1} and rewritten.count() == 79
+    assert spark.read.parquet(str(tmp_path / "run" / "replaced_files")).count() == 1
+    assert target.count() == 400
+
+
+def test_stopped_copy_goes_on_where_its_manifest_ends(spark, tmp_path, monkeypatch):
+    src = spark.range(1_000).select("id", (F.col("id") * 2).alias("v"))
+    done = spark.createDataFrame([(0, 99), (50, 120)], "pk_start long, pk_end long")
+    written = []
+
+    def write_until_stopped(df, path, mode="overwrite"):
+        written.append(path)
+        if len(written) == 4:  # the second step's rows are written, its manifest rows are not
+            raise KeyboardInterrupt
+        return write_table(df, path, mode)
+
+    write_table = jobs.write_table
+    monkeypatch.setattr(jobs, "write_table", write_until_stopped)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.resume_copy(src, "id", done, str(tmp_path), 1, "t", width=50)
+    monkeypatch.undo()
+    before = spark.read.parquet(str(tmp_path / "manifest")).count()
+    assert 0 < before < 18 and 0 < jobs.copied_rows(spark, str(tmp_path), src.schema).count() < 879
+    jobs.resume_copy(src, "id", done, str(tmp_path), 1, "t", width=50)
+    assert sorted(r.id for r in jobs.copied_rows(spark, str(tmp_path), src.schema).collect()) == list(range(121, 1_000))
+    manifest = spark.read.parquet(str(tmp_path / "manifest"))
+    assert manifest.count() == 18 and manifest.agg(F.sum("rows_processed")).first()[0] == 879
