@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ferry.plans import accounts, migration, payments
 from ferry.session import new_work_dir
@@ -72,3 +73,39 @@ def test_migration_resumes_to_the_same_table(spark, sf_dir):
     resumed = sorted(map(tuple, migration.migrate_accounts(spark, src, log, work, range_size=200).collect()))
     again = sorted(map(tuple, migration.migrate_accounts(spark, src, log, work, range_size=200).collect()))
     assert clean == resumed == again
+
+
+def growing_log(spark, sf_dir, always=False):
+    """A log that had more events each time it was read, all captured an hour ago at most."""
+    whole = migration.read_declared(spark, sf_dir, "change_log").withColumn("captured_at", F.expr("localtimestamp() - INTERVAL 1 HOUR"))
+    reads = []
+
+    def read():
+        reads.append(1)
+        return whole.where(F.pmod(F.xxhash64("event_id"), F.lit(100)) < (min(len(reads), 99) if always else 20 * len(reads)))
+    return read, whole
+
+
+def test_events_captured_during_the_replay_are_applied(spark, sf_dir):
+    src = accounts.read_src_accounts(spark, sf_dir)
+    read, whole = growing_log(spark, sf_dir)
+    stopped = []
+    work = new_work_dir(spark, "mig_grow")
+    final = migration.migrate_accounts(spark, src, read, work, stop_source=lambda: stopped.append(1))
+    applied = spark.read.parquet(os.path.join(work, "applied"))
+    assert stopped == [1] and whole.where("table_name = 'accounts'").join(applied, "event_id", "left_anti").count() == 0
+    assert final.count() == migration.live_keys(migration.snapshot_for_load(src, 100), whole)
+
+
+def test_gate_stays_shut_while_the_log_runs_ahead(spark, sf_dir, monkeypatch):
+    src = accounts.read_src_accounts(spark, sf_dir)
+    loaded = migration.snapshot_for_load(src, 100)
+    with pytest.raises(RuntimeError, match="gate not passed: .* after 3 replays"):
+        migration.catch_up(spark, loaded, growing_log(spark, sf_dir, always=True)[0], new_work_dir(spark, "mig_ahead"), None, replays=3)
+
+
+def test_lost_rows_fail_the_final_count(spark, sf_dir, monkeypatch):
+    final = migration.final_table
+    monkeypatch.setattr(migration, "final_table", lambda *args: final(*args).where("account_id % 100 != 7"))
+    with pytest.raises(RuntimeError, match="the final table has"):
+        migration.full_migration_with_cdc_job(spark, sf_dir)
