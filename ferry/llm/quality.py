@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEVEL = 3
@@ -66,14 +66,44 @@ def learn_quality(labelled: DataFrame, texts_per_label: int = 3_000, dictionary_
 
     ``labelled`` has text and quality (1 good, 0 bad). Null labels, empty texts and texts above ``longest``
     characters are not learnt from. Half of the sample fills the dictionaries, the other half calibrates.
-    Without texts of both labels every text scores the same: the share of good texts, or 0.5.
+    Without texts of both labels every text scores the same: 0.98 if all are good, 0.02 if all are bad, 0.5 without any.
     """
     rows = labelled.where(F.col("quality").isin(0, 1) & F.char_length("text").between(1, longest))
-    counts = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
+    counts = _count(rows)
+    return _fit(rows.where(_drawn(F.xxhash64("text"), counts, texts_per_label)), counts, dictionary_bytes)
+
+
+def learn_quality_by_id(docs: DataFrame, labels: DataFrame, texts_per_label: int = 3_000, dictionary_bytes: int = 110_000,
+                        longest: int = 50_000) -> CompressionClassifier:
+    """``learn_quality`` for labels (doc_id, quality) in a table of their own.
+
+    The sample is drawn from the labels, so only its texts, about ``2 * texts_per_label``, are fetched and moved.
+    """
+    known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
+    counts = _count(known)
+    drawn = F.broadcast(known.where(_drawn(F.xxhash64("doc_id"), counts, texts_per_label)))
+    texts = docs.select("doc_id", "text").join(drawn, "doc_id").where(F.char_length("text").between(1, longest))
+    return _fit(texts, counts, dictionary_bytes)
+
+
+def _count(labels: DataFrame) -> dict[int, int]:
+    return {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
+
+
+def _drawn(number: Column, counts: dict[int, int], texts_per_label: int) -> Column:
+    """Whether a row with this 64-bit hash is among about ``texts_per_label`` rows of its label."""
+    keep = F.when(F.col("quality") == 1, texts_per_label / counts.get(1, 1)).otherwise(texts_per_label / counts.get(0, 1))
+    return number / F.lit(2.0**64) + 0.5 <= keep
+
+
+def _fit(sample: DataFrame, counts: dict[int, int], dictionary_bytes: int) -> CompressionClassifier:
+    """Dictionaries and calibration from a sample of texts; ``counts`` are the numbers of all labelled texts."""
+    def constant(weight: float) -> CompressionClassifier:
+        return CompressionClassifier(b"", b"", np.array([weight, 0, 0, 0, 0, 0]))
+
     if set(counts) != {0, 1}:
-        return CompressionClassifier(b"", b"", np.array([0.0 if not counts else 4.0 * (1 if 1 in counts else -1), 0, 0, 0, 0, 0]))
-    keep = F.when(F.col("quality") == 1, texts_per_label / counts[1]).otherwise(texts_per_label / counts[0])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000 < keep).select("quality", F.col("text").cast("binary").alias("text"))
+        return constant(0.0 if not counts else 4.0 if 1 in counts else -4.0)
+    sample = sample.select("quality", F.col("text").cast("binary").alias("text"))
 
     def fit(sample: pd.DataFrame) -> pd.DataFrame:
         sample = sample.sort_values("text", ignore_index=True)
@@ -90,7 +120,9 @@ def learn_quality(labelled: DataFrame, texts_per_label: int = 3_000, dictionary_
         weights[0] += np.log(counts[1] / counts[0]) - np.log(taken[1] / taken[0])
         return pd.DataFrame({"good": [built[0]], "bad": [built[1]], "weights": [weights.tolist()]})
 
-    fitted = sample.groupBy().applyInPandas(fit, "good binary, bad binary, weights array<double>").collect()[0]
+    fitted = sample.groupBy().applyInPandas(fit, "good binary, bad binary, weights array<double>").first()
+    if fitted is None:  # labels, but none of a text
+        return constant(0.0)
     return CompressionClassifier(bytes(fitted["good"]), bytes(fitted["bad"]), np.array(fitted["weights"]))
 
 

@@ -36,8 +36,8 @@ def languages_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learnt from three quarters of the labelled ones."""
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
-    labelled = docs.where(id_bucket(F.col("doc_id"), 4) != 2).select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    found = quality.score_quality(docs, quality.learn_quality(labelled))
+    model = quality.learn_quality_by_id(docs, labels.where(id_bucket(F.col("doc_id"), 4) != 2))
+    found = quality.score_quality(docs, model)
     return found.select("doc_id", (id_bucket(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
