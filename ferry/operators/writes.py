@@ -1,8 +1,8 @@
 """Idempotent writes of a batch into a target, expressed as set operations on keys.
 
-* insert-ignore: keys already in the target win; the batch holds one row per key;
+* insert-ignore: keys already in the target win, and a key repeated in the batch is written once;
 * replace-range: the target becomes an exact mirror of the batch inside [lo, hi] (an empty
-  batch empties the range);
+  batch empties the range); rows without a key lie in no range and stay;
 * strict insert: the keys that would make a plain insert fail, listed before writing.
 Each returns the resulting table; writing it as a new version is the caller's sink.
 """
@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 
 
 def insert_ignore(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    new_rows = batch.join(target.select(key), key, "left_anti")
+    """The target and one row for each new key: of repeated ones the smallest, column by column. A null key is never new."""
+    others = [c for c in target.columns if c != key]
+    once = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*others)).alias("_row")) if others else batch.select(key).distinct()
+    new_rows = once.join(target.select(key), key, "left_anti").select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
     return target.unionByName(new_rows.select(*target.columns))
 
 
 def insert_ignore_counts(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Keys inserted, and rows skipped because their key was there or had come before."""
     flagged = batch.select(key).join(target.select(key).distinct().withColumn("_hit", F.lit(True)), key, "left")
-    return flagged.agg(F.count_if(F.col("_hit").isNull()).alias("inserted"), F.count_if(F.col("_hit")).alias("skipped"))
+    inserted = F.count_distinct(F.when(F.col("_hit").isNull(), F.col(key)))
+    return flagged.agg(inserted.alias("inserted"), (F.count(F.lit(1)) - inserted).alias("skipped"))
 
 
 def replace_range(target: DataFrame, batch: DataFrame, key: str, lo, hi) -> DataFrame:
-    keep = target.where(~F.col(key).between(lo, hi))
+    keep = target.where(F.col(key).isNull() | ~F.col(key).between(lo, hi))
     inside = batch.where(F.col(key).between(lo, hi))
     return keep.unionByName(inside.select(*target.columns))
 

@@ -1,16 +1,12 @@
 """Continuous change replay: the change log as a stream, applied to the target in micro-batches.
 
-The target state is a Parquet table partitioned by a hash bucket of the key, holding every key's
-last applied version (with its position, and a tombstone for deletes). Each micro-batch:
+The target is its newest complete snapshot and the changes since. Each micro-batch adds the last
+version of every key that it touches (with its position, and a tombstone for deletes) under its
+own id; readers merge by position, so a late event never overrides a later one.
 
-1. normalises its events and keeps, per key, the last one (``operators.cdc``);
-2. reads only the state buckets its keys fall in (a semi join on the bucket column, pruned at
-   run time), merges by position (a late event never overrides a later one already applied), and
-3. overwrites just those buckets (dynamic partition overwrite, one file per bucket), after
-   checkpointing the merged rows so the write does not read the files it replaces.
-
-Merging is idempotent, so a batch replayed after a crash — even one whose write half finished —
-gives the same state; Spark's checkpoint decides which batches run again after a restart.
+Nothing that readers need is ever written over. A snapshot counts once it is complete, so a stop
+while it is written leaves the older one, or none, and the next run writes it again. A batch that
+stops half-way is not in the stream's checkpoint; it runs again and replaces what it had written.
 """
 
 from __future__ import annotations
@@ -22,57 +18,49 @@ from pyspark.sql import functions as F
 
 from ferry.operators import cdc
 from ferry.plans.cdc import FIELDS, KEY, account_events, start_snapshot
-from ferry.session import checkpoint_root, new_work_dir
+from ferry.session import new_work_dir
 from ferry.sources.tables import MIGRATION_TABLES, read_declared
-from ferry.streaming.feed import feed_schema, read_feed, run_available, stage_feed
+from ferry.sources.versioned import VersionedTable
+from ferry.streaming.feed import BatchTable, feed_in_parts, feed_schema, read_feed, run_available
 
-BUCKETS = 32
 FEED_PARTS = 2
-
-
-def bucket_of(key) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+SNAPSHOT_EVERY = 50  # batches; between snapshots readers merge the changes of at most so many
 
 
 class StateTable:
-    def __init__(self, spark: SparkSession, path: str, quarantine: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.quarantine = quarantine or path.rstrip("/") + "_quarantine"
-        checkpoint_root(spark)  # merged batches are checkpointed before they replace state files
-
-    def exists(self) -> bool:
-        """True once the state holds any bucket (the snapshot is loaded only into an empty state)."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return False
-        return any(st.getPath().getName().startswith("_bucket=") for st in fs.listStatus(p))
-
-    def _write(self, rows: DataFrame) -> None:
-        (rows.withColumn("_bucket", bucket_of(F.col(KEY))).repartition("_bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.path))
+    def __init__(self, spark: SparkSession, path: str):
+        self.snapshots = VersionedTable(spark, os.path.join(path, "snapshots"))
+        self.changes = BatchTable(spark, os.path.join(path, "changes"))
+        self.rejected = BatchTable(spark, os.path.join(path, "quarantine"))
 
     def initialise(self, snapshot: DataFrame) -> None:
-        if not self.exists():
-            self._write(cdc.snapshot_rows(snapshot, KEY, FIELDS))
+        if not self.snapshots.versions():
+            self.snapshots.write_next(cdc.snapshot_rows(snapshot, KEY, FIELDS).withColumn("next_batch", F.lit(0).cast("bigint")))
+
+    def next_batch(self) -> int:
+        """The first batch that is not part of the newest snapshot."""
+        first = self.snapshots.latest_state().select("next_batch").first()
+        return first[0] if first else 0
+
+    def merged(self) -> DataFrame:
+        base = self.snapshots.latest_state().drop("next_batch")
+        since = self.changes.rows(_ddl(base)).where(F.col("batch_id") >= self.next_batch()).drop("batch_id")
+        return cdc.merge_state(base.unionByName(since), KEY, FIELDS)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         events = account_events(batch)
-        # Malformed events of this batch, with their reason (rewritten if the batch runs again).
-        (events.where(~F.col("ok")).select("event_id", "op", KEY, "reject_reason").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.quarantine))
-        changes = cdc.merge_state(cdc.change_rows(events, KEY, FIELDS), KEY, FIELDS)
-        changes = changes.withColumn("_bucket", bucket_of(F.col(KEY)))
-        # Only the buckets this batch touches are read (the semi join prunes partitions at run time).
-        touched = changes.select("_bucket").distinct()
-        current = self.spark.read.parquet(self.path).join(touched, "_bucket", "left_semi").drop("_bucket")
-        merged = cdc.merge_state(current.unionByName(changes.drop("_bucket")), KEY, FIELDS).checkpoint()
-        self._write(merged)
+        # Malformed events of this batch, with their reason.
+        self.rejected.put(events.where(~F.col("ok")).select("event_id", "op", KEY, "reject_reason"), batch_id)
+        self.changes.put(cdc.merge_state(cdc.change_rows(events, KEY, FIELDS), KEY, FIELDS), batch_id)
+        if batch_id + 1 - self.next_batch() >= SNAPSHOT_EVERY:
+            self.snapshots.write_next(self.merged().withColumn("next_batch", F.lit(batch_id + 1).cast("bigint")))
 
     def live(self) -> DataFrame:
-        return cdc.live_rows(self.spark.read.parquet(self.path), KEY, FIELDS)
+        return cdc.live_rows(self.merged(), KEY, FIELDS)
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
 
 
 def replay_stream(spark: SparkSession, snapshot: DataFrame, feed: str, work: str) -> DataFrame:
@@ -86,5 +74,6 @@ def replay_stream(spark: SparkSession, snapshot: DataFrame, feed: str, work: str
 
 def stream_cdc_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_cdc_apply")
-    feed = stage_feed(read_declared(spark, base_dir, "change_log"), os.path.join(work, "feed"), FEED_PARTS)
-    return replay_stream(spark, start_snapshot(spark, base_dir), feed, work)
+    for feed in feed_in_parts(read_declared(spark, base_dir, "change_log"), os.path.join(work, "feed"), FEED_PARTS):
+        table = replay_stream(spark, start_snapshot(spark, base_dir), feed, work)
+    return table

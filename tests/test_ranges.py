@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ferry.operators import ranges
+from ferry.operators import ranges, writes
 from ferry.plans import ranges as jobs
 from tests.compare import assert_same
 
@@ -57,7 +57,6 @@ def test_rollback_of_empty_target_is_empty(spark, sf_dir):
 
 
 def test_insert_ignore_twice_is_stable(spark, sf_dir):
-    from ferry.operators import writes
     once = jobs.write_insert_ignore_job(spark, sf_dir)
     batch = once.limit(50)
     twice = writes.insert_ignore(once, batch, "account_id")
@@ -99,3 +98,14 @@ def test_stopped_copy_goes_on_where_its_manifest_ends(spark, tmp_path, monkeypat
     assert sorted(r.id for r in jobs.copied_rows(spark, str(tmp_path), src.schema).collect()) == list(range(121, 1_000))
     manifest = spark.read.parquet(str(tmp_path / "manifest"))
     assert manifest.count() == 18 and manifest.agg(F.sum("rows_processed")).first()[0] == 879
+
+
+def test_writes_with_repeated_and_missing_keys(spark):
+    def table(rows):
+        return spark.createDataFrame(rows, "k long, v string")
+
+    target = table([(1, "old"), (None, "kept")])
+    batch = table([(1, "new"), (2, "b"), (2, "a"), (2, "a"), (None, "x")])
+    assert sorted(writes.insert_ignore(target, batch, "k").collect(), key=str) == sorted([(1, "old"), (None, "kept"), (2, "a")], key=str)
+    assert tuple(writes.insert_ignore_counts(target, batch, "k").first()) == (1, 4)
+    assert sorted(writes.replace_range(target, batch, "k", 1, 1).collect(), key=str) == sorted([(1, "new"), (None, "kept")], key=str)
