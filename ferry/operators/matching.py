@@ -129,10 +129,11 @@ def column_changes(old_cols: list[str], new_cols: list[str], min_similarity: flo
             + renamed)
 
 
-def snapshot_changelog(old: DataFrame, new: DataFrame, key: str, compare: list[str]) -> DataFrame:
+def snapshot_changelog(old: DataFrame, new: DataFrame, key: str, compare: list[str], old_columns: list[str] | None = None) -> DataFrame:
+    """Rows and columns added, removed or changed; ``old_columns`` names all columns of the old version if ``old`` holds fewer."""
     diff = row_diff(old, new, key, [c for c in compare if c != key])
     kinds = {"missing": "row_removed", "extra": "row_added", "changed": "row_changed"}
     kind = F.create_map(*[x for k, v in kinds.items() for x in (F.lit(k), F.lit(v))])[F.col("kind")]
     rows = diff.select(kind.alias("kind"), F.col(key).cast("string").alias("item"))
-    cols = old.sparkSession.createDataFrame(column_changes(old.columns, new.columns), "kind string, item string")
+    cols = old.sparkSession.createDataFrame(column_changes(old_columns or old.columns, new.columns), "kind string, item string")
     return rows.unionByName(cols)

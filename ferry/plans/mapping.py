@@ -31,7 +31,7 @@ PAYMENTS_RENAME_CAST = [
 
 PAYMENTS_EXPRESSIONS = [
     ColumnMap("payment_id", "payment_id"),
-    ColumnMap("amount_cents", kind="expression", expression="CAST(round(amount * 100) AS BIGINT)"),
+    ColumnMap("amount_cents", kind="expression", expression="TRY_CAST(round(amount * 100) AS BIGINT)"),
     ColumnMap("is_refund", kind="expression", expression="amount < 0"),
     ColumnMap("paid_hour", kind="expression", expression="hour(paid_at)"),
 ]
@@ -160,7 +160,7 @@ FROM payments_src
 """
 
 MAP_EXPRESSION_SQL = """
-SELECT payment_id, cast(round(amount * 100) AS BIGINT) AS amount_cents, amount < 0 AS is_refund,
+SELECT payment_id, try_cast(round(amount * 100) AS BIGINT) AS amount_cents, amount < 0 AS is_refund,
        cast(hour(paid_at) AS INTEGER) AS paid_hour
 FROM payments_src
 """

@@ -87,7 +87,9 @@ def mask_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mask_preview_job(spark: SparkSession, base_dir: str) -> DataFrame:
     src = read_src_accounts(spark, base_dir)
-    first = latest_per_key(src).orderBy("account_id").limit(PREVIEW_ROWS)
+    # The keys are chosen first, so only their rows are deduplicated with all their columns.
+    keys = src.select("account_id").distinct().orderBy("account_id").limit(PREVIEW_ROWS)
+    first = latest_per_key(src.join(F.broadcast(keys), "account_id", "left_semi"))
     masked = masking.apply_rules(first, _account_rules(spark, base_dir), encryption_key())
     pairs = first.select("account_id", *[F.col(c).cast("string").alias(f"o_{c}") for c in PREVIEW_COLUMNS]).join(
         masked.select("account_id", *[F.col(c).cast("string").alias(f"m_{c}") for c in PREVIEW_COLUMNS]), "account_id")

@@ -52,9 +52,9 @@ def discover_fks_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_changelog_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    old = latest_per_key(read_src_accounts(spark, base_dir))
+    src = read_src_accounts(spark, base_dir)
     new = read_declared(spark, base_dir, "tgt_accounts").distinct()
-    return matching.snapshot_changelog(old, new, "account_id", CHANGELOG_COLUMNS)
+    return matching.snapshot_changelog(latest_per_key(src, keep=CHANGELOG_COLUMNS), new, "account_id", CHANGELOG_COLUMNS, src.columns)
 
 
 # ---- Expected results as DuckDB SQL ----------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ferry.functions.text import strip_ws
 from ferry.operators import reconcile
 from ferry.plans.accounts import ACCOUNTS_COPY_CTE, CHECKSUM_COLUMNS, accounts_target, read_src_accounts
-from ferry.session import new_work_dir
+from ferry.session import checkpoint_root, new_work_dir
 from ferry.sources.sinks import write_table
 from ferry.sources.tables import read_table
 
@@ -79,18 +79,18 @@ def recon_sample_job(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = reconcile.sample_keys(src, "account_id", SAMPLE_SIZE, SAMPLE_SEED)
     # The sample is at most SAMPLE_SIZE rows, so it is safe to broadcast into the source scan.
     sample = src.join(F.broadcast(keys), "account_id", "left_semi")
-    tgt_once = tgt.drop("migrated_at").distinct()
+    tgt_once = tgt.drop("migrated_at").join(F.broadcast(keys), "account_id", "left_semi").distinct()
     return reconcile.field_mismatches(sample, tgt_once, "account_id", COMPARE_COLUMNS)
 
 
 def recon_first_n_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     src, tgt = _sides(spark, base_dir)
     first = (src.where(F.col("account_id").between(FIRST_N_LO, FIRST_N_HI))
-             .orderBy("account_id").limit(FIRST_N))
-    tgt_once = tgt.drop("migrated_at").distinct()
-    s, t = first.alias("s"), tgt_once.alias("t")
-    # ``first`` holds at most FIRST_N rows: broadcast it and stream the target.
-    j = t.join(F.broadcast(s), F.col("s.account_id") == F.col("t.account_id"), "right")
+             .orderBy("account_id").limit(FIRST_N)).checkpoint()
+    # ``first`` holds at most FIRST_N rows: broadcast it, so that only their rows of the target are deduplicated and joined.
+    tgt_once = tgt.drop("migrated_at").join(F.broadcast(first.select("account_id")), "account_id", "left_semi").distinct()
+    j = first.alias("s").join(tgt_once.alias("t"), F.col("s.account_id") == F.col("t.account_id"), "left")
     unequal = F.size(reconcile.changed_columns(COMPARE_COLUMNS)) > 0
     problem = F.when(F.col("t.account_id").isNull(), F.lit("missing")).when(unequal, F.lit("mismatch"))
     bad = j.select(F.col("s.account_id").alias("account_id"), problem.alias("problem")).where(F.col("problem").isNotNull())
