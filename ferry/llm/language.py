@@ -28,8 +28,11 @@ SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0
 
 
 def letters(text):
-    """Lower-case letters of a text, other characters between them as one space; null gives null."""
-    return F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}]+", " ")))
+    """Lower-case letters of a text with their marks, other characters between them as one space; null gives null.
+
+    Marks that follow no letter, as in many emoji, are no part of a word.
+    """
+    return F.trim(F.lower(F.regexp_replace(text, r"(?:^|[^\p{L}\p{M}])[^\p{L}]*", " ")))
 
 
 def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
