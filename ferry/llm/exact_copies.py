@@ -73,10 +73,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with their own columns."""
-    digest = F.sha2(normalised(F.col("text")), 256)
-    kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    found = docs.withColumn("_own", digest)
-    found = found.join(kept, found["doc_id"].eqNullSafe(kept["_id"]) & (found["_own"] == kept["_digest"]), "left_semi")
-    first = [F.first(F.col(f"`{c}`")).alias(c) for c in docs.columns if c != "doc_id"]
-    return found.groupBy("doc_id", "_own").agg(*first).select(*[f"`{c}`" for c in docs.columns])
+    """The documents that stay, with their own columns. They travel as one column, so their names clash with nothing."""
+    kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("keep_id"), "text_sha256")
+    rows = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("digest"), F.struct("*").alias("row"))
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("text_sha256")), "left_semi")
+    return rows.groupBy("doc_id", "digest").agg(F.first("row").alias("row")).select("row.*")

@@ -229,12 +229,17 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def in_known_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """The documents that no model rejects, with their own columns."""
+    """The documents that no model rejects, with their own columns.
+
+    Texts without a letter go. Where no language was learnt, nothing tells a foreign text, so all others stay.
+    """
+    if not models.names:
+        return docs.where(letters(F.col("text")) != "")
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, _, rejected = _judge(shared.value, [t or "" for t in batch.column(0).to_pylist()])
-            yield batch.select(range(1, batch.num_columns)).filter(pa.array(~rejected))
+            _, _, rejected = _judge(shared.value, [t or "" for t in batch.column("letters").to_pylist()])
+            yield pa.RecordBatch.from_struct_array(batch.column("row").filter(pa.array(~rejected)))
 
-    return docs.select(letters(F.col("text")).alias("_letters"), *[f"`{c}`" for c in docs.columns]).mapInArrow(keep, docs.schema)
+    return docs.select(letters(F.col("text")).alias("letters"), F.struct("*").alias("row")).mapInArrow(keep, docs.schema)

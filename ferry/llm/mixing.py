@@ -165,9 +165,9 @@ def mixed_documents(docs: DataFrame, size, weights: Sequence[float] = (1, 2, 3),
 
     ``docs`` has doc_id and source; ``size`` is the column expression of a document's words.
     """
-    sized = docs.withColumn("_size", size)
-    taken, _ = mix_sources(sized.select("doc_id", F.col("_size").alias("size"), F.array("source").alias("sources")), weights, seed=seed)
+    rows = docs.select("doc_id", "source", size.alias("size"), F.struct("*").alias("row"))
+    taken, _ = mix_sources(rows.select("doc_id", "size", F.array("source").alias("sources")), weights, seed=seed)
     taken = taken.where("times > 0").select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_of"), F.element_at("pattern", 1).alias("_source"), F.col("times").alias("_times"))
-    same = sized["doc_id"].eqNullSafe(taken["_id"]) & (sized["_size"] == taken["_of"]) & sized["source"].eqNullSafe(taken["_source"])
-    return sized.join(taken, same).withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).select(*[f"`{c}`" for c in docs.columns])
+        F.col("doc_id").alias("id"), F.col("size").alias("of"), F.element_at("pattern", 1).alias("name"), "times")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("size") == F.col("of")) & F.col("source").eqNullSafe(F.col("name"))
+    return rows.join(taken, same).select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))).select("row.*")

@@ -66,9 +66,13 @@ def _each_text(docs: DataFrame, words: int, columns: str, make: Callable[[np.nda
     return docs.withColumn("text", F.col("text").cast("binary")).mapInPandas(run, schema)
 
 
+def _sum(shingles: np.ndarray) -> bytes:
+    """128 bits that tell a set from others."""
+    return np.array([shingles.sum(), np.bitwise_xor.reduce(mix(shingles)) if len(shingles) else 0], np.uint64).tobytes()
+
+
 def _sketch(shingles: np.ndarray) -> tuple[int, bytes, bytes]:
-    key = np.array([shingles.sum(), np.bitwise_xor.reduce(mix(shingles)) if len(shingles) else 0], np.uint64)
-    return len(shingles), key.tobytes(), minwise(shingles).tobytes() if len(shingles) else b""
+    return len(shingles), _sum(shingles), minwise(shingles).tobytes() if len(shingles) else b""
 
 
 def _spread(near: Callable[[int, np.ndarray], np.ndarray], n: int) -> np.ndarray:
@@ -159,7 +163,7 @@ def _exact_links(members: DataFrame, percent: int) -> DataFrame:
         root = _spread(near, len(ids))
         return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(ids))]
 
-    return members.groupBy("component", "part").applyInPandas(compare, "a long, b long")
+    return members.select("component", "part", "id", "shingles").groupBy("component", "part").applyInPandas(compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -168,29 +172,36 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     Documents are linked when their sets of ``words``-word shingles have ``percent`` or more of all their
     shingles in common; a component is what links connect, named by its smallest id. Texts are lower-cased
     (A-Z) and split at ASCII white space; texts without words, null included, have no links. Rows that
-    repeat an id each get a row. A null id is never linked and stays (kept true).
+    repeat an id each get a row, and different texts under one id are linked apart from each other. A null id is
+    never linked and stays (kept true).
     """
-    rows = written(_each_text(docs.select("doc_id", "text"), words, "n_shingles long, shape binary, sketch binary", _sketch), "sketches")
+    return _compared(docs.select("doc_id", "text"), words, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _compared(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """What ``near_copies`` tells about each document, beside the columns of ``docs`` other than its text."""
+    rows = written(_each_text(docs, words, "n_shingles long, shape binary, sketch binary", _sketch), "sketches")
     groups = rows.where("n_shingles > 0 and doc_id is not null").groupBy("shape", "n_shingles")
-    sets = written(groups.agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "sets")
+    sets = groups.agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
+    sets = written(sets.withColumn("id", F.monotonically_increasing_id()), "sets")
     clusters = connected_components(_candidates(sets, percent / 100))
-    clusters = written(clusters, "clusters")
+    clusters = written(clusters.join(sets.select("id", "doc_id", "shape"), "id"), "clusters")
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     dealt = _in_parts(clusters.join(sizes, "component"), "component", "members")
-    wanted = clusters.select(F.col("id").alias("doc_id"))
+    wanted = clusters.select("doc_id")
     if clusters.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    full = written(_each_text(texts, words, "shingles binary", lambda s: (s.tobytes(),)).select(F.col("doc_id").alias("id"), "shingles")
-                   .where(F.length("shingles") > 0), "shingles")
-    links = written(_exact_links(dealt.join(full, "id"), percent), "links")
+    full = written(_each_text(texts, words, "shape binary, shingles binary", lambda s: (_sum(s), s.tobytes())).where(F.length("shingles") > 0), "shingles")
+    links = written(_exact_links(dealt.join(full, ["doc_id", "shape"]), percent), "links")
     if not clusters.join(sizes.where(F.col("members") > GROUP), "component", "left_semi").isEmpty():
         links = links.unionByName(_remaining_links(clusters.join(sizes.where(F.col("members") > GROUP), "component"), full, links, percent))
-    components = connected_components(links)
-    first = sets.select("shape", "n_shingles", "id").join(components, "id", "left").select(
-        "shape", "n_shingles", F.coalesce("component", "id").alias("component_id"))
-    return rows.join(first, ["shape", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
+    linked = written(connected_components(links).join(sets.select("id", "doc_id"), "id"), "linked")
+    names = linked.groupBy("component").agg(F.min("doc_id").alias("name"))
+    first = sets.join(linked.join(names, "component").select("id", "name"), "id", "left").select(
+        "shape", "n_shingles", F.coalesce("name", "doc_id").alias("component_id"))
+    return rows.drop("sketch").join(first, ["shape", "n_shingles"], "left").withColumn(
+        "component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -201,7 +212,7 @@ def _remaining_links(clusters: DataFrame, full: DataFrame, links: DataFrame, per
     """
     found = connected_components(links)
     placed = clusters.join(found.withColumnRenamed("component", "found"), "id", "left").withColumn("found", F.coalesce("found", "id"))
-    return _exact_links(_meetings(written(placed, "placed")).join(full, "id"), percent)
+    return _exact_links(_meetings(written(placed, "placed")).join(full, ["doc_id", "shape"]), percent)
 
 
 def _meetings(placed: DataFrame) -> DataFrame:
@@ -223,6 +234,11 @@ def _meetings(placed: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents of which one stays per component, with their own columns."""
-    gone = near_copies(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """The documents of which one stays per component, with their own columns.
+
+    A row goes by its id and text together, so another text under the same id stays.
+    """
+    own = F.xxhash64("text")
+    found = _compared(docs.select("doc_id", "text", own.alias("own")), words, percent)
+    gone = found.where("not kept").select(F.col("doc_id").alias("gone_id"), F.col("own").alias("gone_text")).distinct()
+    return docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_text"]), "left_anti")

@@ -108,6 +108,20 @@ def test_leaks_with_names_at_any_place(spark):
     assert found == {0: 1, 1: 0, 2: 0, 3: 0, 4: 1}
 
 
+def test_leaks_with_numbers_and_names_of_any_form(spark):
+    # A made-up question, and short ones.
+    item = "Anna buys 12 bags of rice for her shop and sells each of them for 20 dollars. How much money does Anna take in after she has sold 3 bags?"
+    texts = [item.replace("12", "3.5"), item.replace("12", "1,200").replace("20", "2,500"), item.replace("12", "twelve").replace("3 bags", "two hundred bags"),
+             item.replace("Anna", "Anna Maria"), "He asked: so what?\nWho wrote  Hamlet? Nobody knew.", "who wrote hamlet", "I know who wrote Hamlet and when.",
+             item.replace("Anna", "Ben", 1).replace("Anna", "Eve") + " " + "Other words follow here. " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "Who wrote Hamlet?"), (3, "?"), (4, "")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.exchanged for r in find_leaks(docs, benchmark).collect()}
+    assert set(found) == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2)}
+    assert (found[0, 1], found[1, 1], found[2, 1], found[4, 2]) == (1, 2, 2, 0)
+    assert find_leaks(docs.limit(0), benchmark).count() == 0
+
+
 def test_documents_run_across_token_files(spark, tmp_path):
     lengths = [3, 0, 11, 1, 0, 25, 2]
     stream = np.concatenate([np.r_[np.full(n, 9), 2] for n in lengths] + [np.full(4, 9)]).astype("<u2")
