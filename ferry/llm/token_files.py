@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,23 +22,41 @@ BLOCK_TOKENS = 4_000_000
 ENDS = "file string, block long, tokens long, ends array<int>"
 
 
-def find_ends(files: DataFrame, end_id: int, token_type: str = "<u2", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def _open(path: str) -> pa.NativeFile:
+    """Open a file in a shared folder or in any store that Arrow knows by its scheme, for reads at any place."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + path[5:].lstrip("/"))
+    store, place = fs.FileSystem.from_uri(path)
+    return store.open_input_file(place)
+
+
+def find_ends(files: DataFrame, end_id: int, token_type: str = "<u2", block_tokens: int = BLOCK_TOKENS, most_tasks: int = 20_000) -> DataFrame:
     """Positions of ``end_id`` per block of each file: file, block, tokens, ends (from 0 in the block).
 
-    ``files`` has path and content, as Spark's ``binaryFile`` source gives them. A file whose length is no
-    multiple of a token's size stops the job. An empty file has one empty block.
+    ``files`` has path and length, as Spark's ``binaryFile`` source lists them. Blocks are dealt out to up to
+    ``most_tasks`` tasks, and each task reads the bytes of its own blocks only, one block at a time, so files may
+    have any size. A file whose length is no multiple of a token's size stops the job. An empty file has one empty block.
     """
+    size = np.dtype(token_type).itemsize
+    block_bytes = block_tokens * size
+    n = F.greatest(F.ceil(F.col("length") / block_bytes), F.lit(1))
+    whole = F.when(F.col("length") % size == 0, F.col("length")).otherwise(
+        F.raise_error(F.concat(F.lit("not a whole number of tokens: "), "path")).cast("long"))
+    tasks = min(most_tasks, files.agg(F.sum(n)).first()[0] or 1)
+    blocks = files.select("path", whole.alias("length"), F.explode(F.sequence(F.lit(0).cast("long"), n - 1)).alias("block")).repartition(tasks)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content")):
-                tokens = np.frombuffer(content.as_buffer(), token_type)
-                for block, first in enumerate(range(0, max(1, len(tokens)), block_tokens)):
-                    part = tokens[first:first + block_tokens]
-                    ends = pa.array([np.flatnonzero(part == end_id).astype(np.int32)], pa.list_(pa.int32()))
-                    yield pa.RecordBatch.from_arrays([pa.array([path.as_py()]), pa.array([block]), pa.array([len(part)]), ends],
-                                                     ["file", "block", "tokens", "ends"])
+            for row in batch.to_pylist():
+                first = row["block"] * block_bytes
+                with _open(row["path"]) as file:
+                    file.seek(first)
+                    tokens = np.frombuffer(file.read(min(block_bytes, row["length"] - first)), token_type)
+                ends = pa.array([np.flatnonzero(tokens == end_id).astype(np.int32)], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array([row["path"]]), pa.array([row["block"]]), pa.array([len(tokens)]), ends],
+                                                 ["file", "block", "tokens", "ends"])
 
-    return files.select("path", "content").mapInArrow(search, ENDS)
+    return blocks.mapInArrow(search, ENDS)
 
 
 def running_starts(blocks: DataFrame) -> DataFrame:
@@ -77,7 +96,7 @@ def count_tokens(spark: SparkSession, folder: str, end_id: int, token_type: str
     ``file`` and ``end`` (token position in the block numbered ``block``) say where the document ends. Tokens
     after the last end mark form one last document with ``end`` null. A folder without tokens gives no rows.
     """
-    files = spark.read.format("binaryFile").load(folder)
+    files = spark.read.format("binaryFile").load(folder).select("path", "length")
     blocks = written(find_ends(files, end_id, token_type, block_tokens), "token-ends")
     starts = running_starts(blocks)
     found = blocks.join(starts, ["file", "block"])

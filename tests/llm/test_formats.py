@@ -130,3 +130,22 @@ def test_documents_run_across_token_files(spark, tmp_path):
     rows = count_tokens(spark, str(tmp_path), end_id=2, block_tokens=4).orderBy("document").collect()
     assert [r.n_tokens for r in rows] == [*lengths, 4]
     assert [r.document for r in rows] == list(range(len(lengths) + 1))
+    assert [r.n_tokens for r in count_tokens(spark, str(tmp_path), end_id=2, block_tokens=1_000).orderBy("document").collect()] == [*lengths, 4]
+
+
+def test_token_files_of_odd_sizes(spark, tmp_path):
+    (tmp_path / "a b.bin").write_bytes(b"")
+    assert count_tokens(spark, str(tmp_path), end_id=2).count() == 0
+    (tmp_path / "c.bin").write_bytes(np.array([2, 7, 2], "<u4").tobytes())
+    assert [r.n_tokens for r in count_tokens(spark, str(tmp_path), end_id=2, token_type="<u4").orderBy("document").collect()] == [0, 1]
+    (tmp_path / "d.bin").write_bytes(b"123")
+    with pytest.raises(Exception, match="not a whole number of tokens"):
+        count_tokens(spark, str(tmp_path), end_id=2)
+
+
+def test_a_task_reads_only_its_blocks_of_a_large_file(spark, tmp_path):
+    # Longer than one record of Spark's whole-file source may be; nothing but its last token takes room on disk.
+    with open(tmp_path / "large.bin", "wb") as file:
+        file.seek((1 << 31) + 10)
+        file.write(np.array([2], "<u2").tobytes())
+    assert [r.n_tokens for r in count_tokens(spark, str(tmp_path), end_id=2, block_tokens=50_000_000).collect()] == [(1 << 30) + 5]
