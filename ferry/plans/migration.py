@@ -64,7 +64,8 @@ def load_in_ranges(spark: SparkSession, snapshot: DataFrame, work: str, stop_aft
     if n_todo == 0:
         return True
     batch = pending.join(todo, "_chunk", "left_semi")
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_chunk").parquet(load_path))
+    # Each range goes to one task; otherwise every task would write a file for every range.
+    (batch.repartition("_chunk").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_chunk").parquet(load_path))
     written = spark.read.parquet(load_path).join(todo, "_chunk", "left_semi")
     cols = [KEY, *FIELDS, "country_code", "balance"]
     check = reconcile.compare_chunk_checksums(batch.withColumn("_k", F.col("_chunk")), written.withColumn("_k", F.col("_chunk")),

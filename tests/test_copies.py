@@ -109,3 +109,11 @@ def test_lost_rows_fail_the_final_count(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(migration, "final_table", lambda *args: final(*args).where("account_id % 100 != 7"))
     with pytest.raises(RuntimeError, match="the final table has"):
         migration.full_migration_with_cdc_job(spark, sf_dir)
+
+
+def test_migration_writes_one_file_per_range(spark, sf_dir):
+    snapshot = migration.snapshot_for_load(accounts.read_src_accounts(spark, sf_dir), 200).repartition(4)
+    work = new_work_dir(spark, "mig_files")
+    assert migration.load_in_ranges(spark, snapshot, work)
+    files = spark.read.parquet(f"{work}/load").groupBy("_chunk").agg(F.count_distinct("_metadata.file_path").alias("files"))
+    assert files.count() > 1 and files.where("files > 1").count() == 0
