@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 
 from pyspark.sql import functions as F
 
@@ -97,6 +98,69 @@ def test_likelihoods_of_a_block_read_by_several_tasks(spark, monkeypatch):
     assert all(math.isclose(r.base_score, 4 * math.log10(13 / (48 + 4 + 1))) for r in score_texts(docs).collect())
 
 
+def test_likelihoods_depend_on_word_order(spark):
+    rng = random.Random(6)
+    after = {w: rng.sample(range(300), 2) for w in range(300)}  # two words can follow each word
+
+    def walk(n):
+        word, words = rng.randrange(300), []
+        for _ in range(n):
+            words.append(f"w{word}")
+            word = rng.choice(after[word])
+        return words
+
+    texts = [walk(60) for _ in range(440)]
+    rows = [(i, " ".join(t), i < 400) for i, t in enumerate(texts)]
+    rows += [(1_000 + i, " ".join(rng.sample(texts[i], 60)), False) for i in range(400, 440)]
+    found = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+    for i in range(400, 440):
+        assert math.isclose(found[i].base_score, found[1_000 + i].base_score)
+        assert found[i].score > found[1_000 + i].score + 60  # ten times likelier a word, at the least
+
+
+def test_likelihoods_use_every_context_that_helps(spark, monkeypatch):
+    rng = random.Random(8)
+    copied = [rng.choice("abcdefgh") for _ in range(30)]
+    texts = [[rng.choice("abcdefgh") for _ in range(rng.randint(0, 30))] for _ in range(60)]
+    texts += [copied] * 6 + [copied[5:25]] * 3 + [["a", "b"] * 12 + ["c"]] * 4
+    learn = [i % 6 != 0 for i in range(len(texts))]
+    monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(suffix_tree, "grow_tree", lambda counts, divergence: counts.select("key", F.lit(-0.5).alias("value")))
+    texts = [(*t, "") for t in texts]
+    counts, followers = Counter(), {}
+    for t in (t for t, known in zip(texts, learn) if known):
+        for i in range(len(t)):
+            for k in range(i + 1):
+                counts[t[k:i + 1]] += 1
+                followers.setdefault(t[k:i], set()).add(t[i])
+    total, distinct = sum(n for t, n in counts.items() if len(t) == 1), sum(len(t) == 1 for t in counts)
+
+    @cache
+    def retained(context):
+        n, gain = counts[context], 0
+        for word in followers[context]:
+            p, again = probability(context[1:], word), counts[*context, word]
+            gain += again * math.log((again - 1 + n ** 0.5 * p) / (n - 1 + n ** 0.5) / p)
+        return gain >= 4 and looked_at(context)
+
+    def looked_at(context):
+        shorter = context[1:]
+        return not shorter or looked_at(shorter) and (retained(shorter) or len(shorter) == 1 or retained(shorter[1:]))
+
+    @cache
+    def probability(context, word):
+        if not context:
+            return (counts[word,] + distinct * 10 ** (-0.5 * (2 if word else 1))) / (total + distinct)
+        p, n = probability(context[1:], word), counts[context]
+        return (counts[*context, word] + n ** 0.5 * p) / (n + n ** 0.5) if n > 1 and retained(context) else p
+
+    docs = spark.createDataFrame([(i, " ".join(t), known) for i, (t, known) in enumerate(zip(texts, learn))], "doc_id long, text string, learn boolean")
+    for r in score_texts(docs, divergence=4).collect():
+        t = texts[r.doc_id]
+        assert math.isclose(r.score, sum(math.log10(probability(t[:i], t[i])) for i in range(len(t))), rel_tol=1e-9)
+    assert max(len(c) for c in followers if c and counts[c] > 1 and retained(c)) > 3
+
+
 def test_letters_keep_only_their_own_marks(spark):
     texts = {"❤️ ☀️ 12": "", "\u0301\u0301": "", "Cafe\u0301, 2 THÉS!": "cafe\u0301 thés", "  a1b ": "a b", "": "", "1️⃣ one": "one", None: None}
     rows = spark.createDataFrame([(t, e) for t, e in texts.items()], "text string, expected string")
