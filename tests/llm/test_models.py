@@ -4,13 +4,16 @@ import math
 import random
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ferry.llm import suffix_tree
 from ferry.llm.language import identify_languages, in_known_languages, learn_languages, letters
 from ferry.llm.quality import learn_quality, learn_quality_by_id, score_quality
 from ferry.llm.suffix_tree import score_texts
+from ferry.session import checkpoint_root
 
 
 def speech(rng, parts, n, longest=3):
@@ -161,6 +164,16 @@ def test_likelihoods_use_every_context_that_helps(spark, monkeypatch):
     assert max(len(c) for c in followers if c and counts[c] > 1 and retained(c)) > 3
 
 
+def test_likelihoods_keep_no_copy_of_the_texts(spark):
+    runs = Path(checkpoint_root(spark).removeprefix("file:")) / "ferry-runs"
+    before, tables = set(runs.glob("*")), {t.name for t in spark.catalog.listTables()}
+    docs = spark.createDataFrame([(i, f"w{i % 7} again and again", i % 3 > 0) for i in range(40)], "doc_id long, text string, learn boolean")
+    assert score_texts(docs).count() == 40
+    files = [file for path in set(runs.glob("*")) - before for file in path.glob("*.parquet")]
+    assert files and all("text" not in pq.read_schema(file).names for file in files)
+    assert {t.name for t in spark.catalog.listTables()} == tables
+
+
 def test_letters_keep_only_their_own_marks(spark):
     texts = {"❤️ ☀️ 12": "", "\u0301\u0301": "", "Cafe\u0301, 2 THÉS!": "cafe\u0301 thés", "  a1b ": "a b", "": "", "1️⃣ one": "one", None: None}
     rows = spark.createDataFrame([(t, e) for t, e in texts.items()], "text string, expected string")
