@@ -2,15 +2,17 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ferry.llm import suffix_tree
-from ferry.llm.language import identify_languages, in_known_languages, learn_languages, letters
+from ferry.llm.language import CharacterModel, LanguageModels, identify_languages, in_known_languages, learn_languages, letters
 from ferry.llm.quality import learn_quality, learn_quality_by_id, score_quality
 from ferry.llm.suffix_tree import score_texts
 from ferry.session import checkpoint_root
@@ -48,6 +50,19 @@ def test_wrong_labels_do_not_widen_a_language(spark):
     assert kept == set(range(200))
 
 
+def test_long_texts_are_judged_in_little_memory():
+    rng = random.Random(9)
+    texts = [speech(rng, ["ta", "ne", "ki", "so"], n) for n in (3, 200_000, 40, 90_000)]
+    models = LanguageModels(["aa"], [CharacterModel.learn([speech(rng, ["ta", "ne", "ki"], 500)])], np.zeros((1, 3)))
+    tracemalloc.start()
+    found = models.entropies(texts)[:, 0]
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 50 * sum(map(len, texts))
+    for text, entropy in zip(texts, found):
+        assert math.isclose(models.entropies([text])[0, 0], entropy, rel_tol=1e-9)
+
+
 def test_quality(spark):
     rng = random.Random(2)
     good, bad = ["the ", "river ", "runs ", "slowly ", "home "], ["$$# ", "BUY ", "!!! ", "win$ ", "xx% "]
