op10_near_dedup: small groups of near copies share a Python call

Symptom: CPU time of the near-copy search grew faster than the documents, most of it in the comparison of sketches.
Evidence: one Python call was made per group, and most groups have two or three documents. On 0.51 GB, 224 of 349 task seconds went there, though the comparisons themselves take about 11 s.
Fix: groups of up to 100 documents are compared several to a call. The number of calls follows the number of sketches and shingles, so a call stays small; larger groups keep a call of their own.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1039 -> 501 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 50 -> 15 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 8826 -> 3037 s, shuffle 9.35 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 24.92 -> 24.90 GB, longest task 182 -> 76 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 1392 -> 1205 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.19 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -24,6 +24,8 @@ TREES = 8  # a pair at similarity 0.8 misses all of them with a chance of 0.2 **
 LOOSE = 0.2  # how far an estimate may fall below the wanted similarity: four standard errors
 GROUP = 5_000  # documents compared in one task
 PIVOTS = 8  # documents that all parts of a larger group share
+FEW = 100  # members of a group that is compared in one call with others
+CALL_SKETCHES, CALL_SHINGLES = 1_000, 250_000  # what such a call holds on average
 BROADCAST_IDS = 2_000_000
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = np.random.default_rng(13).integers(1, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -93,15 +95,31 @@ def _spread(near: Callable[[int, np.ndarray], np.ndarray], n: int) -> np.ndarray
     return root
 
 
+def _in_calls(members: DataFrame, group: str, calls: int) -> DataFrame:
+    """Name in ``call`` the Python call that compares each row's group.
+
+    Most groups have two or three members, and a call takes longer than their comparison. So groups of up to FEW members
+    share ``calls`` calls, and a larger one has its own.
+    """
+    place = F.xxhash64(group)
+    return members.withColumn("call", F.when(F.col("members") <= FEW, F.pmod(place, F.lit(calls))).otherwise(place))
+
+
+def _links_in_groups(call: pd.DataFrame, group: str, near: Callable[[int, np.ndarray], np.ndarray]) -> pd.DataFrame:
+    """Links (a, b) that join the members of each group in a call. ``near(i, others)`` tells which other rows are linked to row i."""
+    ids, root = call["id"].to_numpy(), np.arange(len(call))
+    for rows in call.groupby(group).indices.values():
+        root[rows] = rows[_spread(lambda i, others: near(rows[i], rows[others]), len(rows))]
+    return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(ids))]
+
+
 def _links_in_nodes(members: DataFrame, least: float) -> DataFrame:
     """Links (a, b) that join the members of each node whose sketches agree in a share of ``least``."""
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["id"].to_numpy()
-        sketches = np.frombuffer(b"".join(group["sketch"]), "<u4").reshape(len(ids), HASHES)
-        root = _spread(lambda i, others: (sketches[others] == sketches[i]).mean(axis=1) >= least, len(ids))
-        return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(ids))]
+    def compare(call: pd.DataFrame) -> pd.DataFrame:
+        sketches = np.frombuffer(b"".join(call["sketch"]), "<u4").reshape(len(call), HASHES)
+        return _links_in_groups(call, "node", lambda i, others: (sketches[others] == sketches[i]).mean(axis=1) >= least)
 
-    return members.groupBy("node", "part").applyInPandas(compare, "a long, b long")
+    return members.select("call", "part", "node", "id", "sketch").groupBy("call", "part").applyInPandas(compare, "a long, b long")
 
 
 def _in_parts(members: DataFrame, group: str, count: str) -> DataFrame:
@@ -128,7 +146,9 @@ def _candidates(sets: DataFrame, similarity: float, levels: int = 4) -> DataFram
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
         shared = written(nodes.join(sizes, "node"), "nodes")
         small = shared if level == levels else shared.where(F.col("members") <= GROUP)
-        found = _links_in_nodes(_in_parts(small, "node", "members").join(rows, "id"), similarity - LOOSE)
+        calls = small.where(F.col("members") <= FEW).count() // CALL_SKETCHES + 1
+        dealt = _in_calls(_in_parts(small, "node", "members"), "node", calls)
+        found = _links_in_nodes(dealt.join(rows, "id"), similarity - LOOSE)
         links = found if links is None else links.unionByName(found)
         large = shared.where(F.col("members") > GROUP)
         if level == levels or large.isEmpty():
@@ -142,9 +162,8 @@ def _candidates(sets: DataFrame, similarity: float, levels: int = 4) -> DataFram
 
 def _exact_links(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join the members of each part through pairs with 100 * common >= percent * all shingles."""
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["id"].to_numpy()
-        sets = [np.frombuffer(s, "<u8") for s in group["shingles"]]
+    def compare(call: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, "<u8") for s in call["shingles"]]
         sizes = np.array([len(s) for s in sets])
 
         def near(i: int, others: np.ndarray) -> np.ndarray:
@@ -160,10 +179,9 @@ def _exact_links(members: DataFrame, percent: int) -> DataFrame:
                     hit[part] = 100 * common >= percent * (n + sizes[others[part]] - common)
             return hit
 
-        root = _spread(near, len(ids))
-        return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(ids))]
+        return _links_in_groups(call, "component", near)
 
-    return members.select("component", "part", "id", "shingles").groupBy("component", "part").applyInPandas(compare, "a long, b long")
+    return members.select("call", "part", "component", "id", "shingles").groupBy("call", "part").applyInPandas(compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -185,11 +203,12 @@ def _compared(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sets = groups.agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
     sets = written(sets.withColumn("id", F.monotonically_increasing_id()), "sets")
     clusters = connected_components(_candidates(sets, percent / 100))
-    clusters = written(clusters.join(sets.select("id", "doc_id", "shape"), "id"), "clusters")
+    clusters = written(clusters.join(sets.select("id", "doc_id", "shape", "n_shingles"), "id"), "clusters")
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    dealt = _in_parts(clusters.join(sizes, "component"), "component", "members")
+    clustered, shingles = clusters.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    dealt = _in_calls(_in_parts(clusters.join(sizes, "component"), "component", "members"), "component", shingles // CALL_SHINGLES + 1)
     wanted = clusters.select("doc_id")
-    if clusters.count() <= BROADCAST_IDS:
+    if clustered <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
     full = written(_each_text(texts, words, "shape binary, shingles binary", lambda s: (_sum(s), s.tobytes())).where(F.length("shingles") > 0), "shingles")
@@ -212,7 +231,8 @@ def _remaining_links(clusters: DataFrame, full: DataFrame, links: DataFrame, per
     """
     found = connected_components(links)
     placed = clusters.join(found.withColumnRenamed("component", "found"), "id", "left").withColumn("found", F.coalesce("found", "id"))
-    return _exact_links(_meetings(written(placed, "placed")).join(full, ["doc_id", "shape"]), percent)
+    meetings = _in_calls(_meetings(written(placed, "placed")), "component", 1)
+    return _exact_links(meetings.join(full, ["doc_id", "shape"]), percent)
 
 
 def _meetings(placed: DataFrame) -> DataFrame:

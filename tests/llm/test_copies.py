@@ -90,6 +90,24 @@ def test_members_of_a_loose_cluster_meet_in_small_parts(spark, monkeypatch):
         assert set().union(*[p for p in parts.values() if i in p]) == set(range(300))
 
 
+def test_small_groups_are_compared_in_few_calls(spark):
+    groups = [(f"{i} {k}", i, 2) for i in range(1_000) for k in range(2)] + [(f"large {k}", -1, 200) for k in range(200)]
+    members = spark.createDataFrame(groups, "id string, node long, members long")
+    calls = {}
+    for r in near._in_calls(members, "node", 5).collect():
+        calls.setdefault(r.call, []).append(r.node)
+    assert len(calls) == 6 and [-1] * 200 in calls.values()
+    assert sum(len(set(nodes)) for nodes in calls.values()) == 1_001
+
+
+def test_groups_of_one_call_stay_apart(spark):
+    """Made-up sketches: in each node the first two agree, and those of both nodes agree too."""
+    same, other = np.arange(near.HASHES, dtype="<u4").tobytes(), np.full(near.HASHES, 9, "<u4").tobytes()
+    rows = [(0, 0, node, 10 * node + k, sketch) for node in (1, 2) for k, sketch in enumerate([same, same, other])]
+    found = near._links_in_nodes(spark.createDataFrame(rows, "call long, part int, node long, id long, sketch binary"), 0.6)
+    assert sorted(tuple(sorted(r)) for r in found.collect()) == [(10, 11), (20, 21)]
+
+
 def test_repeated_passages(texts, docs):
     order = sorted(texts, key=lambda x: (x[0] is None, x[0]))
     seen, want = {}, {}
