quality_bad_values: keys and short texts are counted without digests

Symptom: listing bad values shuffled more than three times the size of its input.
Evidence: every key became a text with a 32-byte digest, was shuffled once to be counted and again, whole, to fetch the repeated ones. On 0.04 GB of accounts and payments the payment keys alone took 86 of 134 MB.
Fix: whole-number keys and texts of up to 32 bytes are grouped as they are, in one shuffle that combines rows first. Only longer texts still go by digest, and oversized values and invalid dates are counted and fetched in one pass. Nothing is broadcast.
Effect: at 1 GB of input CPU 341 -> 177 s, shuffle 1.36 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.25 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 997 -> 529 s, shuffle 8.14 -> 1.16 GB, spill 0.00 -> 0.61 GB, read 1.96 -> 1.48 GB, longest task 7 -> 17 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 257 -> 226 s, shuffle 1.35 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.24 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -19,6 +19,7 @@ from ferry.functions.dates import parse_date_multi
 # Text damage: replacement character, byte-order mark, or a control character other than
 # tab, line feed and carriage return.
 ENCODING_DAMAGE = r"[\x{FFFD}\x{FEFF}\x00-\x08\x0B\x0C\x0E-\x1F]"
+DIGEST_BYTES = 32  # of SHA-256; a text no longer than that is its own best key
 SEVERITY_ORDER = {"error": 0, "warning": 1, "info": 2}
 ISSUE_SCHEMA = ("table_name string, check_type string, column_name string, severity string, "
                 "affected_count bigint, affected_pct decimal(6,3)")
@@ -147,17 +148,26 @@ def _values(counted: DataFrame, table: str, check: str, column: str, value: Colu
 
 
 def _repeated_values(df: DataFrame, table: str, check: str, cols: list[str]) -> DataFrame:
-    """Values held by more than one row. Rows are counted by digest; only texts whose digest repeats are then fetched."""
-    texts = df.select(F.concat_ws(",", *cols).alias("value"), *cols).dropna("any", subset=cols).select("value")
-    return _counted_texts(texts, table, check, ",".join(cols), at_least=2)
+    """Values held by more than one row. Whole numbers and short texts are counted as they are, long texts by digest."""
+    column, rows, repeated = ",".join(cols), F.count(F.lit(1)).alias("rows"), F.col("rows") > 1
+    keys = df.select(*[F.col(c).alias(f"key_{i}") for i, c in enumerate(cols)]).dropna("any")
+    value = F.concat_ws(",", *keys.columns)
+    if all(isinstance(f.dataType, T.IntegralType) for f in keys.schema.fields):
+        return _values(keys.groupBy(*keys.columns).agg(rows).where(repeated), table, check, column, value)
+    texts = keys.select(value.alias("value"))
+    short = F.octet_length("value") <= DIGEST_BYTES
+    counts = texts.where(short).groupBy("value").agg(rows).where(repeated)
+    return _values(counts, table, check, column, F.col("value")).unionByName(
+        _counted_texts(texts.where(~short), table, check, column, at_least=2))
 
 
 def _counted_texts(texts: DataFrame, table: str, check: str, column: str, at_least: int = 1) -> DataFrame:
-    """Number of rows per text without moving texts to count them: a digest stands for each until the last step."""
+    """Number of rows per text, told apart by digest. Texts held by fewer than ``at_least`` rows are left out before the last step."""
+    rows = F.count(F.lit(1)).alias("rows")
     keyed = texts.withColumn("digest", F.unhex(F.sha2("value", 256)))
-    counts = keyed.groupBy("digest").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= at_least)
-    wanted = keyed.join(counts, "digest", "left_semi").groupBy("digest").agg(F.first("value").alias("value"))
-    return _values(counts.join(wanted, "digest"), table, check, column, F.col("value"))
+    if at_least > 1:
+        keyed = keyed.join(keyed.groupBy("digest").agg(rows).where(F.col("rows") >= at_least), "digest", "left_semi")
+    return _values(keyed.groupBy("digest").agg(rows, F.first("value").alias("value")), table, check, column, F.col("value"))
 
 
 def scan_summary(issues: DataFrame) -> DataFrame:

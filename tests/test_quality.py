@@ -46,6 +46,25 @@ def test_repeated_texts_are_listed_whole(spark):
         ("duplicate_pk", "id", "2", 2), ("duplicate_unique", "note", long, 2), ("oversized_value", "note", long, 2)}
 
 
+def test_repeated_values_of_all_lengths(spark):
+    texts = ["", "a", "A", "x" * 32, "é" * 16, "x" * 33, "é" * 17, "y" * 500]
+    rows = [(k, t) for k, t in enumerate(texts) for _ in range(1 + k % 3)] + [(None, "a"), (None, None), (7, None)]
+    df = spark.createDataFrame(rows, "id int, note string")
+    spec = quality.TableSpec("t", pk=["id"], unique=[["note"], ["id", "note"]])
+    want = {}
+    for column, values in (("id", [i for i, _ in rows]), ("note", [t for _, t in rows]), ("id,note", [None if None in r else f"{r[0]},{r[1]}" for r in rows])):
+        want |= {(column, str(v)): values.count(v) for v in values if v is not None and values.count(v) > 1}
+    found = quality.bad_values(df, spec, {}).collect()
+    assert len(found) == len(want) and {(r.column_name, r.value): r.rows for r in found} == want
+
+
+def test_whole_number_keys_move_once(spark):
+    df = spark.createDataFrame([(1, 2), (1, 2), (1, 3)], "id long, part long")
+    found = quality.bad_values(df, quality.TableSpec("t", pk=["id", "part"]), {})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "sha2" not in plan
+
+
 def test_cycles_brute_force(spark):
     # Made-up referral graph: a 3-cycle (1,2,3), a self loop (7), a tail into the cycle (4 -> 1),
     # a two-parent node from a repeated key (5 -> 6 and 5 -> 5), an orphan parent (8 -> 99).
