op10_near_dedup: large nodes branch without moving all sketches

Symptom: the shuffle of the near-copy search grew faster than the documents.
Evidence: as soon as one node of a tree had more than 5,000 documents, the sketches of all documents were shuffled to find its children: 63 of 589 MB on 0.51 GB, nothing on 0.10 GB, and again at each further level.
Fix: the list of large nodes, at most one for every 5,000 entries, is written apart and joined to the sketches where they are. Spark picks the join by the size of the list.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1039 -> 501 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 50 -> 15 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 8826 -> 3037 s, shuffle 9.35 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 24.92 -> 24.90 GB, longest task 182 -> 76 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 1392 -> 1205 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.19 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -131,18 +131,31 @@ def _in_parts(members: DataFrame, group: str, count: str) -> DataFrame:
     return members.withColumn("part", F.explode(F.when((parts > 1) & first, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(one.cast("int")))))
 
 
+def _value(k: str) -> F.Column:
+    """The minwise hash of a sketch that k picks."""
+    return F.substring("sketch", 1 + 4 * F.pmod(k, F.lit(HASHES)).cast("int"), F.lit(4))
+
+
+def _in_children(placed: DataFrame, large: DataFrame) -> DataFrame:
+    """Members of the ``large`` nodes, with their sketches, in the children of these nodes.
+
+    There is at most one such node for every GROUP members, so Spark can send the nodes to the sketches and not the
+    other way round.
+    """
+    # A node chooses two of the hashes for its children: more than 1 / similarity, so close pairs stay together.
+    picks = F.array(*[F.struct(F.xxhash64("node", F.lit(k)).alias("k")) for k in range(2)])
+    return placed.join(large, "node", "left_semi").select("id", "sketch", "node", F.explode(picks).alias("at")).select(
+        "id", "sketch", F.xxhash64("node", "at.k", _value("at.k")).alias("node"))
+
+
 def _candidates(sets: DataFrame, similarity: float, levels: int = 4) -> DataFrame:
     """Links between documents that may be similar, from the small nodes of all trees."""
     rows = sets.select("id", "sketch")
-
-    def value(k) -> F.Column:
-        return F.substring("sketch", 1 + 4 * F.pmod(k, F.lit(HASHES)).cast("int"), F.lit(4))
-
-    nodes = rows.select("id", "sketch", F.explode(F.array(*[F.struct(F.lit(k * (HASHES // TREES)).alias("k")) for k in range(TREES)])).alias("at"))
-    nodes = nodes.select("id", F.xxhash64("at.k", value(F.col("at.k"))).alias("node"))
+    placed = rows.select("id", "sketch", F.explode(F.array(*[F.struct(F.lit(k * (HASHES // TREES)).alias("k")) for k in range(TREES)])).alias("at"))
+    placed = placed.select("id", "sketch", F.xxhash64("at.k", _value("at.k")).alias("node"))
     links = None
     for level in range(levels + 1):
-        nodes = written(nodes, "nodes")
+        nodes = written(placed.select("id", "node"), "nodes")
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
         shared = written(nodes.join(sizes, "node"), "nodes")
         small = shared if level == levels else shared.where(F.col("members") <= GROUP)
@@ -150,13 +163,12 @@ def _candidates(sets: DataFrame, similarity: float, levels: int = 4) -> DataFram
         dealt = _in_calls(_in_parts(small, "node", "members"), "node", calls)
         found = _links_in_nodes(dealt.join(rows, "id"), similarity - LOOSE)
         links = found if links is None else links.unionByName(found)
-        large = shared.where(F.col("members") > GROUP)
-        if level == levels or large.isEmpty():
+        if level == levels:
+            return links
+        large = written(shared.where(F.col("members") > GROUP).select("node").distinct(), "large-nodes")
+        if large.isEmpty():
             return links
-        # A node chooses two of the hashes for its children: more than 1 / similarity, so close pairs stay together.
-        picks = F.array(*[F.struct(F.xxhash64("node", F.lit(k)).alias("k")) for k in range(2)])
-        nodes = large.join(rows, "id").select("id", "sketch", "node", F.explode(picks).alias("at")).select(
-            "id", F.xxhash64("node", "at.k", value(F.col("at.k"))).alias("node"))
+        placed = _in_children(placed, large)
     return links
 
 

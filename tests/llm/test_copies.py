@@ -100,6 +100,18 @@ def test_small_groups_are_compared_in_few_calls(spark):
     assert sum(len(set(nodes)) for nodes in calls.values()) == 1_001
 
 
+def test_large_nodes_branch_without_moving_sketches(spark):
+    """Made-up sketches: 0 and 1 agree, 2 agrees with nothing, and 3 is in a small node."""
+    sketches = [np.full(near.HASHES, x, "<u4").tobytes().hex() for x in (5, 5, 6, 5)]
+    placed = spark.sql("SELECT * FROM VALUES " + ", ".join(f"({i}L, X'{s}', {i // 3}L)" for i, s in enumerate(sketches)) + " AS t(id, sketch, node)")
+    children = near._in_children(placed, spark.sql("SELECT 0L AS node"))
+    found = {}
+    for r in children.collect():
+        found.setdefault(r.node, set()).add(r.id)
+    assert sorted(map(sorted, found.values())) == [[0, 1], [0, 1], [2], [2]]
+    assert "Exchange hashpartitioning" not in children._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_of_one_call_stay_apart(spark):
     """Made-up sketches: in each node the first two agree, and those of both nodes agree too."""
     same, other = np.arange(near.HASHES, dtype="<u4").tobytes(), np.full(near.HASHES, 9, "<u4").tobytes()
