op10_near_dedup: texts meet their cluster before they become shingles

Symptom: the shuffle of the near-copy search still grew faster than the documents.
Evidence: the full shingle sets of all clustered documents were shuffled twice, once to find their cluster and once to be compared with it: 220 of 527 MB on 0.51 GB of documents.
Fix: clusters are joined to the texts by id and a hash of the text, and the shingles are made after that. Texts take about half the room of their shingles, and the sets are written with their cluster.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1039 -> 501 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 50 -> 15 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 8826 -> 3037 s, shuffle 9.35 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 24.92 -> 24.90 GB, longest task 182 -> 76 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 1392 -> 1205 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.19 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -210,32 +210,42 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 def _compared(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """What ``near_copies`` tells about each document, beside the columns of ``docs`` other than its text."""
+    docs = docs.withColumn("text_key", F.xxhash64("text"))  # with the id, it tells the texts of one id apart
     rows = written(_each_text(docs, words, "n_shingles long, shape binary, sketch binary", _sketch), "sketches")
     groups = rows.where("n_shingles > 0 and doc_id is not null").groupBy("shape", "n_shingles")
-    sets = groups.agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
+    sets = groups.agg(F.min(F.struct("doc_id", "text_key")).alias("least"), F.first("sketch").alias("sketch"))
+    sets = sets.select("shape", "n_shingles", "least.*", "sketch")
     sets = written(sets.withColumn("id", F.monotonically_increasing_id()), "sets")
     clusters = connected_components(_candidates(sets, percent / 100))
-    clusters = written(clusters.join(sets.select("id", "doc_id", "shape", "n_shingles"), "id"), "clusters")
+    clusters = written(clusters.join(sets.select("id", "doc_id", "text_key", "n_shingles"), "id"), "clusters")
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     clustered, shingles = clusters.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
-    dealt = _in_calls(_in_parts(clusters.join(sizes, "component"), "component", "members"), "component", shingles // CALL_SHINGLES + 1)
-    wanted = clusters.select("doc_id")
-    if clustered <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    full = written(_each_text(texts, words, "shape binary, shingles binary", lambda s: (_sum(s), s.tobytes())).where(F.length("shingles") > 0), "shingles")
-    links = written(_exact_links(dealt.join(full, ["doc_id", "shape"]), percent), "links")
+    full = written(_clustered_sets(docs, clusters, sizes, clustered, words), "shingles")
+    dealt = _in_calls(_in_parts(full, "component", "members"), "component", shingles // CALL_SHINGLES + 1)
+    links = written(_exact_links(dealt, percent), "links")
     if not clusters.join(sizes.where(F.col("members") > GROUP), "component", "left_semi").isEmpty():
         links = links.unionByName(_remaining_links(clusters.join(sizes.where(F.col("members") > GROUP), "component"), full, links, percent))
     linked = written(connected_components(links).join(sets.select("id", "doc_id"), "id"), "linked")
     names = linked.groupBy("component").agg(F.min("doc_id").alias("name"))
     first = sets.join(linked.join(names, "component").select("id", "name"), "id", "left").select(
         "shape", "n_shingles", F.coalesce("name", "doc_id").alias("component_id"))
-    return rows.drop("sketch").join(first, ["shape", "n_shingles"], "left").withColumn(
+    return rows.drop("sketch", "text_key").join(first, ["shape", "n_shingles"], "left").withColumn(
         "component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _clustered_sets(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, count: int, words: int) -> DataFrame:
+    """id, component, members (their number, from ``sizes``) and full shingle set of the ``count`` documents in ``clusters``.
+
+    Texts meet their clusters before they become shingles, which take more room.
+    """
+    texts = docs.select("doc_id", "text_key", "text")
+    if count <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(clusters.select("doc_id")), "doc_id", "left_semi")
+    texts = texts.join(clusters.join(sizes, "component"), ["doc_id", "text_key"]).select("id", "component", "members", "text")
+    return _each_text(texts, words, "shingles binary", lambda shingles: (shingles.tobytes(),))
+
+
 def _remaining_links(clusters: DataFrame, full: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Links that the parts of a large cluster can't show each other.
 
@@ -244,7 +254,7 @@ def _remaining_links(clusters: DataFrame, full: DataFrame, links: DataFrame, per
     found = connected_components(links)
     placed = clusters.join(found.withColumnRenamed("component", "found"), "id", "left").withColumn("found", F.coalesce("found", "id"))
     meetings = _in_calls(_meetings(written(placed, "placed")), "component", 1)
-    return _exact_links(meetings.join(full, ["doc_id", "shape"]), percent)
+    return _exact_links(meetings.join(full.select("id", "shingles"), "id"), percent)
 
 
 def _meetings(placed: DataFrame) -> DataFrame:

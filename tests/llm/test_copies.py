@@ -90,6 +90,15 @@ def test_members_of_a_loose_cluster_meet_in_small_parts(spark, monkeypatch):
         assert set().union(*[p for p in parts.values() if i in p]) == set(range(300))
 
 
+def test_clusters_get_the_right_text_of_an_id(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (1, "e f g h i"), (2, "a b"), (None, "a b c d")], "doc_id long, text string").selectExpr("*", "xxhash64(text) AS text_key")
+    clusters = docs.where("text = 'e f g h i'").selectExpr("doc_id", "text_key", "7L AS id", "3L AS component")
+    sizes = clusters.selectExpr("component", "2L AS members")
+    for count in (1, near.BROADCAST_IDS + 1):
+        found = near._clustered_sets(docs, clusters, sizes, count, 4).collect()
+        assert [(r.id, r.component, r.members, len(r.shingles)) for r in found] == [(7, 3, 2, 16)]
+
+
 def test_small_groups_are_compared_in_few_calls(spark):
     groups = [(f"{i} {k}", i, 2) for i in range(1_000) for k in range(2)] + [(f"large {k}", -1, 200) for k in range(200)]
     members = spark.createDataFrame(groups, "id string, node long, members long")
